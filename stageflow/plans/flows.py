@@ -26,7 +26,14 @@ from stageflow.operators.lineage import FlowRequest, session_flows
 from stageflow.operators.paths import PATH_KEY, aggregate_paths, keep_paths, top_paths
 from stageflow.sources.dataset import Dataset
 from stageflow.sources.schemas import LINKS_SCHEMA, NODES_SCHEMA, PATHS_SCHEMA, STAGES
-from stageflow.sources.sinks import export_flows, path_exists, read_table, rename, write_table
+from stageflow.sources.sinks import (
+    export_flows,
+    fresh_location,
+    path_exists,
+    read_table,
+    rename,
+    write_table,
+)
 
 # Month the report opens on when none is given.
 DEFAULT_MONTH = "2025-08-01"
@@ -109,7 +116,7 @@ def request_name(req: FlowRequest) -> str:
     return f"month={month}_title={title}_conf={req.min_confidence:g}"
 
 
-def flow_report(spark: SparkSession, location: str, output_dir: str,
+def flow_report(spark: SparkSession, location: str, output_dir: str | None = None,
                 month: str | dt.date = DEFAULT_MONTH, title_id: str = "",
                 min_confidence: float = 0.0, top_n: int = TOP_N) -> DataFrame:
     """The dashboard request as one batch job, written as three tables.
@@ -118,9 +125,12 @@ def flow_report(spark: SparkSession, location: str, output_dir: str,
     and returns one row per output with its row count, read back from
     storage. The three are staged together and published by one rename, so
     a failure leaves no partial report. Parameters are validated before any
-    data is read.
+    data is read. Without ``output_dir`` a fresh folder under the cluster's
+    shared checkpoint folder is used.
     """
     req = FlowRequest.of(month, title_id, min_confidence)
+    if output_dir is None:
+        output_dir = fresh_location(spark, "flow_report")
     ds = Dataset(spark, location)
     final = f"{output_dir.rstrip('/')}/{request_name(req)}"
     if path_exists(spark, final):
