@@ -242,20 +242,30 @@ def flow_paths_confidence_sweep(spark: SparkSession, location: str) -> DataFrame
     return keep_paths(groups).select("start_month", "min_confidence", *PATH_COLUMNS)
 
 
+def month_close(month: dt.date) -> dt.datetime:
+    """Midnight of the first day of the month after ``month``."""
+    year, mon = (month.year + 1, 1) if month.month == 12 else (month.year, month.month + 1)
+    return dt.datetime(year, mon, 1)
+
+
 def flow_paths_as_of(spark: SparkSession, location: str, month: str | dt.date = DEFAULT_MONTH,
-                     as_of: dt.datetime | str = "2025-08-15 00:00:00", title_id: str = "",
+                     as_of: dt.datetime | str | None = None, title_id: str = "",
                      min_confidence: float = 0.0) -> DataFrame:
     """The month's flow report as it stood at an earlier load time.
 
     Only raw sessions loaded at or before ``as_of`` count; the stage, decision
-    and evidence tables are read in full.
+    and evidence tables are read in full. By default ``as_of`` is the close of
+    the month (midnight of the next month's first day): the report as it
+    could first be published.
     """
-    if isinstance(as_of, str):
+    req = FlowRequest.of(month, title_id, min_confidence)
+    if as_of is None:
+        as_of = month_close(req.month)
+    elif isinstance(as_of, str):
         as_of = dt.datetime.fromisoformat(as_of)
-    req = FlowRequest.of(month, title_id, min_confidence, loaded_by=as_of)
     ds = Dataset(spark, location)
     ds.require("session_raw", "loaded_at")
-    return kept_paths(ds, req)
+    return kept_paths(ds, req.with_(loaded_by=as_of))
 
 
 def compare_dataset_flows(spark: SparkSession, location_a: str, location_b: str,

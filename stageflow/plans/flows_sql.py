@@ -1,0 +1,173 @@
+"""Plain SQL statements of the flow report jobs at their default parameters.
+
+Written for DuckDB over views named after the input tables, they restate
+each job the direct way (joined rows, window ranks, unions) and serve as the
+expected results in tests. Months never mix because every join carries the
+month; a single month's report is the every-month statement cut to it.
+"""
+
+import datetime as dt
+
+from stageflow.plans.flows import DEFAULT_MONTH, month_close
+from stageflow.plans.lineage_sql import session_lineage_sql
+
+_LABELS = "stage1, stage2, stage3, stage4, stage5, assignment_phase"
+_TIE = "stage1, stage2, stage3, stage4, stage5, assignment_phase"
+
+# Kept paths of every month (threshold 0, all titles).
+FLOW_PATHS_ALL_MONTHS_SQL = f"""
+SELECT start_month, {_LABELS}, ROUND(SUM(duration)::DOUBLE / 60) AS value
+FROM ({session_lineage_sql(0.0)}) l
+GROUP BY ALL
+HAVING COUNT(*) > 10 OR stage2 = 'Linear TV'
+"""
+
+# Kept paths of the default month.
+FLOW_PATHS_SQL = f"""
+SELECT {_LABELS}, value FROM ({FLOW_PATHS_ALL_MONTHS_SQL}) p
+WHERE start_month = DATE '{DEFAULT_MONTH}'
+"""
+
+FLOW_COUNT_SQL = f"SELECT COUNT(*) AS flows FROM ({FLOW_PATHS_SQL}) p"
+
+# The 30 largest kept paths of each month.
+_TOP_PATHS = f"""
+SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY start_month
+                                 ORDER BY value DESC, {_TIE}) AS cut_rank
+    FROM ({FLOW_PATHS_ALL_MONTHS_SQL}) p
+) WHERE cut_rank <= 30
+"""
+
+_NODES_CORE = f"""
+WITH top AS ({_TOP_PATHS}),
+st AS (
+    SELECT start_month, 0 AS stage_index, stage1 AS label, value FROM top
+    UNION ALL SELECT start_month, 1, stage2, value FROM top
+    UNION ALL SELECT start_month, 2, stage3, value FROM top
+    UNION ALL SELECT start_month, 3, stage4, value FROM top
+    UNION ALL SELECT start_month, 4, stage5, value FROM top
+),
+tot AS (SELECT start_month, stage_index, label, SUM(value) AS total FROM st GROUP BY ALL),
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY start_month, stage_index
+                                 ORDER BY total DESC, label) - 1 AS position,
+           COUNT(*) OVER (PARTITION BY start_month, stage_index) AS n_nodes
+    FROM tot
+)
+SELECT start_month,
+       (row_number() OVER (PARTITION BY start_month ORDER BY stage_index, position) - 1)::BIGINT AS node_id,
+       'stage' || CAST(stage_index + 1 AS VARCHAR) || '_' || label AS node_key,
+       stage_index::BIGINT AS stage_index, label, total::DOUBLE AS total,
+       position::BIGINT AS position, n_nodes::BIGINT AS n_nodes,
+       stage_index::DOUBLE / 4.0 AS x,
+       0.05::DOUBLE + position::DOUBLE * 0.9::DOUBLE / GREATEST(n_nodes - 1, 1)::DOUBLE AS y
+FROM ranked
+"""
+
+FLOW_NODES_ALL_MONTHS_SQL = f"""
+SELECT n.start_month, n.node_id, n.node_key, n.stage_index, n.label, n.total, n.position,
+       n.n_nodes, n.x, n.y, COALESCE(p.color, '#7F8C8D') AS color
+FROM ({_NODES_CORE}) n LEFT JOIN service_palette p ON p.label = n.label
+"""
+
+FLOW_NODES_SQL = f"""
+SELECT node_id, node_key, stage_index, label, total, position, n_nodes, x, y, color
+FROM ({FLOW_NODES_ALL_MONTHS_SQL}) n WHERE start_month = DATE '{DEFAULT_MONTH}'
+"""
+
+FLOW_LINKS_ALL_MONTHS_SQL = f"""
+WITH top AS ({_TOP_PATHS}),
+ordered AS (
+    SELECT *, (row_number() OVER (PARTITION BY start_month ORDER BY
+                 CASE assignment_phase WHEN 'phase1' THEN 0 WHEN 'phase2a' THEN 1
+                      WHEN 'phase2b' THEN 2 ELSE 3 END,
+                 value DESC, {_TIE}) - 1) AS path_order,
+           COUNT(*) OVER (PARTITION BY start_month) AS n_paths
+    FROM top
+),
+hops AS (
+    SELECT start_month, 0 AS hop, path_order, n_paths, stage1 AS source_label, stage2 AS target_label, assignment_phase, value FROM ordered
+    UNION ALL SELECT start_month, 1, path_order, n_paths, stage2, stage3, assignment_phase, value FROM ordered
+    UNION ALL SELECT start_month, 2, path_order, n_paths, stage3, stage4, assignment_phase, value FROM ordered
+    UNION ALL SELECT start_month, 3, path_order, n_paths, stage4, stage5, assignment_phase, value FROM ordered
+),
+nodes AS ({_NODES_CORE}),
+classed AS (
+    SELECT h.*, CASE WHEN hop = 3 AND source_label = 'Unknown' AND assignment_phase <> 'none'
+                     THEN assignment_phase ELSE 'default' END AS link_class
+    FROM hops h
+)
+SELECT c.start_month, (c.hop * c.n_paths + c.path_order)::BIGINT AS link_id, c.hop::BIGINT AS hop,
+       c.path_order::BIGINT AS path_order, s.node_id AS source, t.node_id AS target,
+       c.source_label, c.target_label, c.assignment_phase, c.value, c.link_class,
+       CASE c.link_class WHEN 'phase1' THEN 'rgba(46, 204, 113, 0.5)'
+                         WHEN 'phase2a' THEN 'rgba(52, 152, 219, 0.5)'
+                         WHEN 'phase2b' THEN 'rgba(155, 89, 182, 0.5)'
+                         ELSE 'rgba(189, 195, 199, 0.3)' END AS color
+FROM classed c
+JOIN nodes s ON s.start_month = c.start_month AND s.stage_index = c.hop AND s.label = c.source_label
+JOIN nodes t ON t.start_month = c.start_month AND t.stage_index = c.hop + 1 AND t.label = c.target_label
+"""
+
+FLOW_LINKS_SQL = f"""
+SELECT link_id, hop, path_order, source, target, source_label, target_label, assignment_phase,
+       value, link_class, color
+FROM ({FLOW_LINKS_ALL_MONTHS_SQL}) l WHERE start_month = DATE '{DEFAULT_MONTH}'
+"""
+
+FLOW_REPORT_SQL = f"""
+SELECT 'paths' AS output, COUNT(*) AS rows FROM ({FLOW_PATHS_SQL}) a
+UNION ALL SELECT 'nodes', COUNT(*) FROM ({FLOW_NODES_SQL}) b
+UNION ALL SELECT 'links', COUNT(*) FROM ({FLOW_LINKS_SQL}) c
+"""
+
+LOAD_DATASET_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, COUNT(*) AS rows FROM {t}"
+    for t in ("session_raw", "session_processed", "session_apv_assign", "session_unknown_assign",
+              "title_update_specific", "title_update_generic", "title_app_dist", "app_dist")
+)
+
+FLOW_PATHS_BY_TITLE_SQL = f"""
+SELECT start_month, title_id, {_LABELS}, ROUND(SUM(duration)::DOUBLE / 60) AS value
+FROM ({session_lineage_sql(0.0, per_title=True)}) l
+GROUP BY ALL
+HAVING COUNT(*) > 10 OR stage2 = 'Linear TV'
+"""
+
+FLOW_PATHS_CONFIDENCE_SWEEP_SQL = " UNION ALL ".join(
+    f"""SELECT start_month, {k / 10!r}::DOUBLE AS min_confidence, {_LABELS},
+              ROUND(SUM(duration)::DOUBLE / 60) AS value
+       FROM ({session_lineage_sql(k / 10)}) l
+       GROUP BY ALL HAVING COUNT(*) > 10 OR stage2 = 'Linear TV'"""
+    for k in range(11)
+)
+
+_CLOSE = month_close(dt.date.fromisoformat(DEFAULT_MONTH)).isoformat(sep=" ")
+
+# The default month as of its close (rows loaded up to midnight of the next month).
+FLOW_PATHS_AS_OF_SQL = f"""
+SELECT {_LABELS}, ROUND(SUM(duration)::DOUBLE / 60) AS value
+FROM ({session_lineage_sql(0.0, raw_extra=f"AND loaded_at <= TIMESTAMP '{_CLOSE}'")}) l
+WHERE start_month = DATE '{DEFAULT_MONTH}'
+GROUP BY ALL
+HAVING COUNT(*) > 10 OR stage2 = 'Linear TV'
+"""
+
+NODE_FLOW_BALANCE_SQL = f"""
+WITH n AS ({FLOW_NODES_SQL}), l AS ({FLOW_LINKS_SQL}),
+i AS (SELECT target AS node_id, SUM(value) AS inflow FROM l GROUP BY 1),
+o AS (SELECT source AS node_id, SUM(value) AS outflow FROM l GROUP BY 1)
+SELECT n.node_id, n.stage_index, n.label, n.total,
+       COALESCE(i.inflow, 0)::DOUBLE AS inflow, COALESCE(o.outflow, 0)::DOUBLE AS outflow,
+       (n.stage_index = 0 OR COALESCE(i.inflow, 0) = n.total)
+       AND (n.stage_index = 4 OR COALESCE(o.outflow, 0) = n.total) AS balanced
+FROM n LEFT JOIN i USING (node_id) LEFT JOIN o USING (node_id)
+"""
+
+UNSTYLED_LABELS_SQL = f"""
+SELECT label, COUNT(DISTINCT start_month) AS months, COUNT(*) AS nodes
+FROM ({FLOW_NODES_ALL_MONTHS_SQL}) n
+WHERE label NOT IN (SELECT label FROM service_palette)
+GROUP BY label
+"""
