@@ -55,14 +55,14 @@ STAGE_TABLES = (
 class FlowRequest:
     """What one flow report covers.
 
-    month           one report month, or None for every month at once
+    month           one report month, a tuple of months, or None for every month
     title_id        one title, or '' for all titles (null titles included)
     min_confidence  score threshold in [0, 1]; 0 disables it
     per_title       report every title separately (tables cut per title)
     loaded_by       only raw rows loaded at or before this time
     """
 
-    month: dt.date | None = None
+    month: dt.date | tuple[dt.date, ...] | None = None
     title_id: str = ""
     min_confidence: float = 0.0
     per_title: bool = False
@@ -247,7 +247,7 @@ def _phase_rows(a: Column, n1: Column, c: Column, n2: Column, t: Column,
 
 
 def resolve_phases(traced: DataFrame, ds: Dataset, req: FlowRequest,
-                   carry: Sequence[str]) -> DataFrame:
+                   carry: Sequence[str], collapse: bool = True) -> DataFrame:
     """Attach the evidence phase to traced rows and total them per ``carry``.
 
     Traced rows are first collapsed per carried columns, stage 5 decision key
@@ -255,13 +255,20 @@ def resolve_phases(traced: DataFrame, ds: Dataset, req: FlowRequest,
     then joined to the decision totals and matches. Returns ``carry`` plus
     ``assignment_phase``, ``rows`` (joined rows) and ``seconds`` (their summed
     duration); only phases with rows are emitted.
+
+    With ``collapse=False`` rows are joined one by one, which a streaming
+    plan needs (it allows a single aggregation, at the end).
     """
     dkey = ["smba_id", "start_month", "s5_title", "s5_season", "s5_service"]
     group_cols = list(dict.fromkeys([*carry, *dkey]))
-    collapsed = traced.groupBy(*group_cols).agg(
-        F.sum("weight").alias("_w"),
-        F.sum(F.col("weight") * F.col("duration")).alias("_s"),
-    )
+    if collapse:
+        collapsed = traced.groupBy(*group_cols).agg(
+            F.sum("weight").alias("_w"),
+            F.sum(F.col("weight") * F.col("duration")).alias("_s"),
+        )
+    else:
+        collapsed = traced.select(*group_cols, F.col("weight").alias("_w"),
+                                  (F.col("weight") * F.col("duration")).alias("_s"))
     totals, matches = decision_evidence(ds, req)
     k_cond = (
         (F.col("smba_id") == F.col("k_smba_id"))
@@ -296,7 +303,8 @@ def resolve_phases(traced: DataFrame, ds: Dataset, req: FlowRequest,
 
 
 def session_flows(ds: Dataset, req: FlowRequest, carry: Sequence[str],
-                  raw: DataFrame | None = None, confidence: bool = True) -> DataFrame:
+                  raw: DataFrame | None = None, confidence: bool = True,
+                  collapse: bool = True) -> DataFrame:
     """Eligible sessions traced and phase-resolved, totalled per ``carry``.
 
     ``carry`` may name any column of the traced rows: the stage labels, the
@@ -306,4 +314,4 @@ def session_flows(ds: Dataset, req: FlowRequest, carry: Sequence[str],
     source = raw if raw is not None else ds.table("session_raw")
     sessions = eligible_sessions(source, req, confidence=confidence)
     traced = trace_stages(sessions, ds, req)
-    return resolve_phases(traced, ds, req, carry)
+    return resolve_phases(traced, ds, req, carry, collapse=collapse)

@@ -171,3 +171,52 @@ FROM ({FLOW_NODES_ALL_MONTHS_SQL}) n
 WHERE label NOT IN (SELECT label FROM service_palette)
 GROUP BY label
 """
+
+# A standing table built month by month, merged into, or refreshed holds
+# exactly the every-month report.
+BACKFILL_FLOW_PATHS_RESUMABLE_SQL = FLOW_PATHS_ALL_MONTHS_SQL
+
+# Upserting the default month into an empty table leaves only that month.
+UPSERT_FLOW_PATHS_MONTH_SQL = f"""
+SELECT * FROM ({FLOW_PATHS_ALL_MONTHS_SQL}) p WHERE start_month = DATE '{DEFAULT_MONTH}'
+"""
+
+# Refreshing after the default month's close: months with rows loaded later are marked.
+REFRESH_LATE_SESSIONS_SQL = f"""
+SELECT p.*, p.start_month IN (SELECT DISTINCT start_month FROM session_raw
+                              WHERE loaded_at > TIMESTAMP '{_CLOSE}') AS refreshed
+FROM ({FLOW_PATHS_ALL_MONTHS_SQL}) p
+"""
+
+# Once the whole raw table has streamed in, the streamed report is the every-month report.
+STREAM_FLOW_PATHS_SQL = FLOW_PATHS_ALL_MONTHS_SQL
+
+STREAM_LATE_ARRIVALS_SQL = """
+SELECT start_month, COUNT(*) AS rows,
+       SUM(CASE WHEN loaded_at >= (start_month + INTERVAL 1 MONTH) THEN 1 ELSE 0 END)::BIGINT
+           AS late_rows,
+       MAX(loaded_at) AS last_loaded_at
+FROM session_raw GROUP BY start_month
+"""
+
+STREAM_STAGE_MINUTES_SQL = """
+WITH r AS (
+    SELECT start_month, duration,
+           COALESCE(old_service, CASE WHEN old_content_type = 'Linear TV' THEN 'Linear TV' END, 'NULL') AS l1,
+           COALESCE(service, CASE WHEN content_type = 'Linear TV' THEN 'Linear TV' END, 'NULL') AS l2
+    FROM session_raw WHERE duration > 30
+)
+SELECT start_month, stage, label, COUNT(*) AS rows, SUM(duration)::DOUBLE / 60 AS minutes FROM (
+    SELECT start_month, 1::BIGINT AS stage, l1 AS label, duration FROM r
+    UNION ALL SELECT start_month, 2::BIGINT, l2, duration FROM r
+) GROUP BY ALL
+"""
+
+STREAM_REDELIVERED_SESSIONS_SQL = """
+SELECT smba_id, content_id, start_time, COUNT(*) AS deliveries,
+       COUNT(DISTINCT duration) AS distinct_durations,
+       MIN(loaded_at) AS first_loaded_at, MAX(loaded_at) AS last_loaded_at
+FROM session_raw
+WHERE smba_id IS NOT NULL AND content_id IS NOT NULL AND start_time IS NOT NULL
+GROUP BY ALL HAVING COUNT(*) > 1
+"""
