@@ -60,6 +60,8 @@ class FlowRequest:
     min_confidence  score threshold in [0, 1]; 0 disables it
     per_title       report every title separately (tables cut per title)
     loaded_by       only raw rows loaded at or before this time
+    viewer_fraction share of viewers kept (a hash sample, same in every table)
+    sample_seed     seed of the viewer sample
     """
 
     month: dt.date | tuple[dt.date, ...] | None = None
@@ -67,6 +69,8 @@ class FlowRequest:
     min_confidence: float = 0.0
     per_title: bool = False
     loaded_by: dt.datetime | None = None
+    viewer_fraction: float = 1.0
+    sample_seed: int = 0
 
     @classmethod
     def of(cls, month: str | dt.date | None, title_id: str = "",
@@ -97,9 +101,19 @@ class FlowRequest:
             pred = pred & for_title(self.title_id)
         if with_title and self.per_title:
             pred = pred & F.col("title_id").isNotNull()
+        if self.viewer_fraction < 1.0:
+            pred = pred & viewer_sample(self.viewer_fraction, self.sample_seed)
         return pred
 
 
+def viewer_sample(fraction: float, seed: int = 0, column: str = "smba_id") -> Column:
+    """A Bernoulli sample of viewers by hash: a viewer is in or out in every table,
+    so a sampled viewer's sessions still meet their own stage and decision rows."""
+    bits = F.xxhash64(F.col(column), F.lit(seed)).bitwiseAND(F.lit((1 << 53) - 1))
+    unit = bits.cast("double") / F.lit(float(1 << 53))
+    return unit < F.lit(float(fraction))
+
+
 def eligible_sessions(raw: DataFrame, req: FlowRequest, confidence: bool = True) -> DataFrame:
     """Raw sessions that enter the report, with their stage 1 and 2 labels.
 

@@ -283,3 +283,31 @@ def compare_dataset_flows(spark: SparkSession, location_a: str, location_b: str,
         F.coalesce("value_a", F.lit(0.0)).alias("value_a"),
         F.coalesce("value_b", F.lit(0.0)).alias("value_b"),
     ).withColumn("diff", F.col("value_b") - F.col("value_a"))
+
+
+def approx_flow_paths_sampled(spark: SparkSession, location: str,
+                              month: str | dt.date = DEFAULT_MONTH, title_id: str = "",
+                              min_confidence: float = 0.0, fraction: float = 0.1,
+                              seed: int = 0) -> DataFrame:
+    """A quick preview of one month's flow paths from a sample of viewers.
+
+    Every table is cut to the same hash sample of viewers (about ``fraction``
+    of them), so each sampled session keeps all its stage, decision and
+    evidence rows; rows and minutes are then scaled up by ``1 / fraction`` and
+    the support rule applied to the scaled rows. ``sampled_rows`` is the
+    joined-row count actually seen. With ``fraction`` 1 this is the report.
+    """
+    if not 0.0 < fraction <= 1.0:
+        raise ValueError(f"fraction must lie in (0, 1]: {fraction!r}")
+    req = FlowRequest.of(month, title_id, min_confidence, viewer_fraction=fraction,
+                         sample_seed=seed)
+    groups = path_groups(Dataset(spark, location), req)
+    scale = F.lit(1.0 / fraction)
+    scaled = groups.select(
+        *PATH_KEY,
+        (F.col("rows") * scale).alias("rows"),
+        F.round(F.col("seconds") * scale / F.lit(60.0), 0).alias("value"),
+        F.col("rows").cast("long").alias("sampled_rows"),
+    )
+    return keep_paths(scaled).select(*PATH_KEY, "value", "sampled_rows",
+                                     F.lit(float(fraction)).alias("fraction"))
