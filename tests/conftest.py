@@ -88,6 +88,7 @@ def write_dataset(spark: SparkSession, folder: str, tables: dict[str, list[dict]
     names = ["session_raw", "session_processed", "session_apv_assign", "session_unknown_assign",
              "title_update_specific", "title_update_generic", "title_app_dist", "app_dist",
              "service_palette"]
+    os.makedirs(folder, exist_ok=True)
     for name in names:
         schema = declared_schema(name)
         arrow_schema = pa.schema([(f.name, _ARROW_TYPES[f.dataType.simpleString()])
