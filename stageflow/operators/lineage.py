@@ -215,10 +215,15 @@ def decision_evidence(ds: Dataset, req: FlowRequest) -> tuple[DataFrame, DataFra
         .agg(F.sum("is1").alias("n1_eq"), F.sum("is2").alias("n2_eq"),
              F.sum("isc").alias("n_cand"))
     )
+    # Keys with only candidate rows stay in (their decision totals are 0);
+    # reading all three counts keeps this aggregate's input identical to the
+    # one under ``matches``, so the decision tables are scanned and shuffled once.
     totals = (
         per_service.groupBy(*dkey)
-        .agg(F.sum("n1_eq").alias("n1_tot"), F.sum("n2_eq").alias("n2_tot"))
-        .where((F.col("n1_tot") > 0) | (F.col("n2_tot") > 0))
+        .agg(F.sum("n1_eq").alias("n1_tot"), F.sum("n2_eq").alias("n2_tot"),
+             F.sum("n_cand").alias("_nc_tot"))
+        .where((F.col("n1_tot") > 0) | (F.col("n2_tot") > 0) | (F.col("_nc_tot") > 0))
+        .drop("_nc_tot")
     )
     usage = (
         ds.table("app_dist", optional=False).where(req.cut(with_title=False))
@@ -226,8 +231,11 @@ def decision_evidence(ds: Dataset, req: FlowRequest) -> tuple[DataFrame, DataFra
         .select("smba_id", "start_month", "service").distinct()
         .withColumn("has_usage", F.lit(True))
     )
+    # No null filter here: null services never equal a final service, and
+    # leaving the aggregate identical to the one under ``totals`` lets Spark
+    # compute it once and reuse the exchange.
     matches = (
-        per_service.where(F.col("service").isNotNull())
+        per_service
         .join(usage, on=["smba_id", "start_month", "service"], how="left")
         .withColumn("has_usage", F.coalesce(F.col("has_usage"), F.lit(False)))
         .withColumnRenamed("service", "e_service")

@@ -96,17 +96,17 @@ def flow_nodes(spark: SparkSession, location: str, month: str | dt.date = DEFAUL
                title_id: str = "", min_confidence: float = 0.0,
                top_n: int = TOP_N) -> DataFrame:
     """Nodes of the flow diagram of one request: totals, positions and colours."""
+    req = FlowRequest.of(month, title_id, min_confidence)
     ds = Dataset(spark, location)
-    paths = flow_paths(spark, location, month, title_id, min_confidence)
-    return nodes_of(paths, ds.palette(), top_n)
+    return nodes_of(kept_paths(ds, req), ds.palette(), top_n)
 
 
 def flow_links(spark: SparkSession, location: str, month: str | dt.date = DEFAULT_MONTH,
                title_id: str = "", min_confidence: float = 0.0,
                top_n: int = TOP_N) -> DataFrame:
     """Links of the flow diagram of one request: four per kept path, classed by phase."""
-    paths = flow_paths(spark, location, month, title_id, min_confidence)
-    return links_of(paths, top_n)
+    req = FlowRequest.of(month, title_id, min_confidence)
+    return links_of(kept_paths(Dataset(spark, location), req), top_n)
 
 
 def request_name(req: FlowRequest) -> str:
