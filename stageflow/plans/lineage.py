@@ -350,3 +350,25 @@ def path_month_over_month(spark: SparkSession, location: str) -> DataFrame:
         )
         .withColumn("change", F.col("value") - F.col("prev_value"))
     )
+
+
+def label_net_flow(spark: SparkSession, location: str) -> DataFrame:
+    """Per month, hop and label: minutes the hop moves into the label from other
+    labels, minutes it moves away to other labels, and the net gain.
+
+    Unchanged labels move nothing. Across all labels of a hop, gains and losses
+    cancel, so a label's net shows who wins volume at that stage.
+    """
+    flows = _month_flows(spark, location, list(STAGES))
+    moved = _hops(flows).where(F.col("from_label") != F.col("to_label"))
+    out = moved.select("start_month", "hop", F.col("from_label").alias("label"),
+                       F.lit(0).cast("long").alias("_in"), F.col("seconds").alias("_out"))
+    into = moved.select("start_month", "hop", F.col("to_label").alias("label"),
+                        F.col("seconds").alias("_in"), F.lit(0).cast("long").alias("_out"))
+    return (
+        out.unionByName(into).groupBy("start_month", "hop", "label")
+        .agg(F.sum("_in").alias("_i"), F.sum("_out").alias("_o"))
+        .select("start_month", "hop", "label", minutes("_i").alias("minutes_in"),
+                minutes("_o").alias("minutes_out"),
+                minutes(F.col("_i") - F.col("_o")).alias("net_minutes"))
+    )
