@@ -184,40 +184,39 @@ def top_titles_by_phase(spark: SparkSession, location: str, n: int = 10) -> Data
     )
 
 
-def _kept_month_paths(spark: SparkSession, location: str) -> DataFrame:
-    return keep_paths(path_groups(Dataset(spark, location), FlowRequest(), MONTH)).select(
-        "start_month", *PATH_KEY)
-
-
 def viewer_path_reach(spark: SparkSession, location: str) -> DataFrame:
     """Exact distinct viewers and sessions behind each kept path of each month.
 
     Counted in two grouping steps (per path and session, then per path), so
     repeated rows and fanout never raise the counts and no distinct aggregate
-    has to hold a whole path in memory.
+    has to hold a whole path in memory. The kept paths come from the same
+    weighted lineage, so it is computed once.
     """
     flows = _month_flows(spark, location, [*STAGES, *SESSION_KEY])
     per_session = flows.groupBy("start_month", *PATH_KEY, *SESSION_KEY).agg(
-        F.lit(1).alias("_one"))
+        F.sum("rows").alias("_rows"))
     per_viewer = per_session.groupBy("start_month", *PATH_KEY, "smba_id").agg(
-        F.count(F.lit(1)).alias("_sessions"))
+        F.count(F.lit(1)).alias("_sessions"), F.sum("_rows").alias("_rows"))
     reach = per_viewer.groupBy("start_month", *PATH_KEY).agg(
         F.count(F.lit(1)).cast("long").alias("viewers"),
         F.sum("_sessions").cast("long").alias("sessions"),
+        F.sum("_rows").alias("rows"),
     )
-    return _kept_month_paths(spark, location).join(reach, on=["start_month", *PATH_KEY])
+    return reach.where(supported()).select("start_month", *PATH_KEY, "viewers", "sessions")
 
 
 def approx_viewer_reach(spark: SparkSession, location: str, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct viewers behind each kept path of each month.
 
     A HyperLogLog++ sketch per path (relative standard deviation ``rsd``,
-    exact for small counts) is merged map-side, so only sketches are shuffled.
+    exact for small counts) is merged map-side, so only sketches are shuffled;
+    the support rule is applied to the same aggregate.
     """
     flows = _month_flows(spark, location, [*STAGES, "smba_id"])
     est = flows.groupBy("start_month", *PATH_KEY).agg(
-        F.approx_count_distinct("smba_id", rsd).cast("double").alias("viewers_estimate"))
-    return _kept_month_paths(spark, location).join(est, on=["start_month", *PATH_KEY])
+        F.approx_count_distinct("smba_id", rsd).cast("double").alias("viewers_estimate"),
+        F.sum("rows").alias("rows"))
+    return est.where(supported()).select("start_month", *PATH_KEY, "viewers_estimate")
 
 
 def phase_conflicts(spark: SparkSession, location: str) -> DataFrame:

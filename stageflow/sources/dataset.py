@@ -37,6 +37,27 @@ def _path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
+# Schemas already inferred in this Spark application, by table path. Reading
+# with a known schema skips the footer read; the file listing stays fresh, so
+# newly landed files are still picked up.
+_SCHEMAS: dict[tuple[str, str], T.StructType] = {}
+
+
+def _read_parquet(spark: SparkSession, path: str) -> DataFrame:
+    key = (spark.sparkContext.applicationId, path)
+    schema = _SCHEMAS.get(key)
+    if schema is None:
+        df = spark.read.parquet(path)
+        _SCHEMAS[key] = df.schema
+        return df
+    return spark.read.schema(schema).parquet(path)
+
+
+def forget_schemas() -> None:
+    """Drop remembered table schemas, after a table's columns were changed in place."""
+    _SCHEMAS.clear()
+
+
 @dataclass
 class Dataset:
     """The input tables of one pipeline run, read with declared schemas."""
@@ -58,7 +79,7 @@ class Dataset:
                     if not _path_exists(self.spark, alt):
                         raise FileNotFoundError(f"table {name} not found under {self.location}")
                     path = alt
-                self._raw[name] = self.spark.read.parquet(path)
+                self._raw[name] = _read_parquet(self.spark, path)
         return self._raw[name]
 
     def found_types(self, name: str) -> dict[str, T.DataType]:

@@ -160,3 +160,11 @@ def test_sampled_preview(spark, sf):
     assert sorted(map(tuple, full.collect())) == sorted(map(tuple, flows.flow_paths(spark, sf).collect()))
     part = flows.approx_flow_paths_sampled(spark, sf, fraction=0.5).collect()
     assert part and all(r.value >= 0 and r.fraction == 0.5 for r in part)
+
+
+def test_approx_reach_within_five_percent(spark, sf):
+    exact = {tuple(r[:7]): r.viewers for r in lineage.viewer_path_reach(spark, sf).collect()}
+    approx = {tuple(r[:7]): r.viewers_estimate
+              for r in lineage.approx_viewer_reach(spark, sf).collect()}
+    assert set(exact) == set(approx)
+    assert all(abs(approx[k] - v) <= 0.05 * v for k, v in exact.items())
