@@ -27,11 +27,13 @@ from stageflow.operators.paths import PATH_KEY, aggregate_paths, keep_paths, top
 from stageflow.sources.dataset import Dataset
 from stageflow.sources.schemas import LINKS_SCHEMA, NODES_SCHEMA, PATHS_SCHEMA, STAGES
 from stageflow.sources.sinks import (
+    AUTO,
     export_flows,
     fresh_location,
     path_exists,
     read_table,
     rename,
+    resolve_output,
     write_table,
 )
 
@@ -58,24 +60,27 @@ def kept_paths(ds: Dataset, req: FlowRequest, by: tuple[str, ...] = ()) -> DataF
 
 def flow_paths(spark: SparkSession, location: str, month: str | dt.date = DEFAULT_MONTH,
                title_id: str = "", min_confidence: float = 0.0,
-               output: str | None = None) -> DataFrame:
+               output: str | None = AUTO) -> DataFrame:
     """Viewing minutes per path of service labels and evidence phase for one month.
 
     Returns ``stage1``..``stage5``, ``assignment_phase`` and ``value`` (rounded
-    minutes). With ``output`` the paths are also written there as a table and
-    the written table is returned.
+    minutes). The paths are written as a table at ``output`` (by default a
+    fresh folder under the shared checkpoint folder) and the written table is
+    returned; ``output=None`` returns the plan unwritten.
     """
     req = FlowRequest.of(month, title_id, min_confidence)
     paths = kept_paths(Dataset(spark, location), req)
-    if output is not None:
-        return export_flows(paths, output)
+    target = resolve_output(spark, output, "flow_paths")
+    if target is not None:
+        return export_flows(paths, target)
     return paths
 
 
 def flow_count(spark: SparkSession, location: str, month: str | dt.date = DEFAULT_MONTH,
                title_id: str = "", min_confidence: float = 0.0) -> DataFrame:
     """How many paths the request yields before the top-30 cut; one row, 0 when empty."""
-    paths = flow_paths(spark, location, month, title_id, min_confidence)
+    req = FlowRequest.of(month, title_id, min_confidence)
+    paths = kept_paths(Dataset(spark, location), req)
     return paths.agg(F.count(F.lit(1)).cast("long").alias("flows"))
 
 
@@ -119,7 +124,7 @@ def request_name(req: FlowRequest) -> str:
 def flow_report(spark: SparkSession, location: str, output_dir: str | None = None,
                 month: str | dt.date = DEFAULT_MONTH, title_id: str = "",
                 min_confidence: float = 0.0, top_n: int = TOP_N) -> DataFrame:
-    """The dashboard request as one batch job, written as three tables.
+    """One report request as a batch job, written as three tables.
 
     Writes ``paths``, ``nodes`` and ``links`` under ``output_dir/<request>``
     and returns one row per output with its row count, read back from
@@ -157,49 +162,57 @@ MONTH = ("start_month",)
 
 
 def flow_paths_all_months(spark: SparkSession, location: str,
-                          output: str | None = None) -> DataFrame:
+                          output: str | None = AUTO) -> DataFrame:
     """The monthly flow report for every month at once (threshold 0, all titles).
 
-    Months never mix: the month is part of every join key. With ``output`` the
-    table is written partitioned by ``start_month`` and read back.
+    Months never mix: the month is part of every join key. The table is
+    written partitioned by ``start_month`` (by default to a fresh shared
+    folder) and read back; ``output=None`` returns the plan unwritten.
     """
     paths = kept_paths(Dataset(spark, location), FlowRequest(), MONTH)
-    if output is not None:
-        return export_flows(paths, output, partition_by=MONTH)
+    target = resolve_output(spark, output, "flow_paths_all_months")
+    if target is not None:
+        return export_flows(paths, target, partition_by=MONTH)
     return paths
 
 
 def flow_nodes_all_months(spark: SparkSession, location: str, top_n: int = TOP_N,
-                          output: str | None = None) -> DataFrame:
-    """Diagram nodes for every month; ids restart at 0 in each month."""
+                          output: str | None = AUTO) -> DataFrame:
+    """Diagram nodes for every month; ids restart at 0 in each month. Written
+    partitioned by ``start_month`` unless ``output=None``."""
     ds = Dataset(spark, location)
     nodes = nodes_of(kept_paths(ds, FlowRequest(), MONTH), ds.palette(), top_n, MONTH)
-    if output is not None:
-        return export_flows(nodes, output, partition_by=MONTH)
+    target = resolve_output(spark, output, "flow_nodes_all_months")
+    if target is not None:
+        return export_flows(nodes, target, partition_by=MONTH)
     return nodes
 
 
 def flow_links_all_months(spark: SparkSession, location: str, top_n: int = TOP_N,
-                          output: str | None = None) -> DataFrame:
-    """Diagram links for every month; ids refer to that month's node ids."""
+                          output: str | None = AUTO) -> DataFrame:
+    """Diagram links for every month; ids refer to that month's node ids. Written
+    partitioned by ``start_month`` unless ``output=None``."""
     ds = Dataset(spark, location)
     links = links_of(kept_paths(ds, FlowRequest(), MONTH), top_n, MONTH)
-    if output is not None:
-        return export_flows(links, output, partition_by=MONTH)
+    target = resolve_output(spark, output, "flow_links_all_months")
+    if target is not None:
+        return export_flows(links, target, partition_by=MONTH)
     return links
 
 
 def flow_paths_by_title(spark: SparkSession, location: str,
-                        output: str | None = None) -> DataFrame:
+                        output: str | None = AUTO) -> DataFrame:
     """The flow report of every title and month at once.
 
     Every table is cut to each title on its own ``title_id``; ``app_dist`` is
-    cut by month only. Null titles belong to no title's report.
+    cut by month only. Null titles belong to no title's report. Written
+    partitioned by ``start_month`` unless ``output=None``.
     """
     by = ("start_month", "title_id")
     paths = kept_paths(Dataset(spark, location), FlowRequest(per_title=True), by)
-    if output is not None:
-        return export_flows(paths, output, partition_by=MONTH)
+    target = resolve_output(spark, output, "flow_paths_by_title")
+    if target is not None:
+        return export_flows(paths, target, partition_by=MONTH)
     return paths
 
 
@@ -272,10 +285,9 @@ def compare_dataset_flows(spark: SparkSession, location_a: str, location_b: str,
                           month: str | dt.date = DEFAULT_MONTH, title_id: str = "",
                           min_confidence: float = 0.0) -> DataFrame:
     """One month's flow paths of two datasets side by side, path by path."""
-    a = flow_paths(spark, location_a, month, title_id, min_confidence).withColumnRenamed(
-        "value", "value_a")
-    b = flow_paths(spark, location_b, month, title_id, min_confidence).withColumnRenamed(
-        "value", "value_b")
+    req = FlowRequest.of(month, title_id, min_confidence)
+    a = kept_paths(Dataset(spark, location_a), req).withColumnRenamed("value", "value_a")
+    b = kept_paths(Dataset(spark, location_b), req).withColumnRenamed("value", "value_b")
     # Labels and phase are never null, so a plain equi-join on them is exact.
     joined = a.join(b, on=list(PATH_KEY), how="full")
     return joined.select(

@@ -22,7 +22,7 @@ from stageflow.operators.paths import PATH_KEY, keep_paths, supported, top_paths
 from stageflow.plans.flows import DEFAULT_MONTH, MONTH, path_groups
 from stageflow.sources.dataset import Dataset
 from stageflow.sources.schemas import STAGES
-from stageflow.sources.sinks import export_flows
+from stageflow.sources.sinks import AUTO, export_flows, resolve_output
 
 LINEAGE_COLUMNS = (*SESSION_KEY, "title_id", "start_month", "duration", *STAGES,
                    "assignment_phase")
@@ -30,21 +30,23 @@ LINEAGE_COLUMNS = (*SESSION_KEY, "title_id", "start_month", "duration", *STAGES,
 
 def session_lineage(spark: SparkSession, location: str, month: str | dt.date = DEFAULT_MONTH,
                     title_id: str = "", min_confidence: float = 0.0,
-                    output: str | None = None) -> DataFrame:
+                    output: str | None = AUTO) -> DataFrame:
     """Every joined row the flow report groups, before grouping and the support rule.
 
     One row per combination of matching stage, decision and candidate rows of
     an eligible raw session, with its five labels and phase. Summing duration
     per labels and phase, dividing by 60 and rounding gives the report's
-    values. With ``output`` it is written partitioned by ``start_month``.
+    values. It is written partitioned by ``start_month`` (by default to a fresh
+    shared folder) and read back; ``output=None`` returns the plan unwritten.
     """
     req = FlowRequest.of(month, title_id, min_confidence)
     ds = Dataset(spark, location)
     carry = [*SESSION_KEY, "title_id", "start_month", "duration", *STAGES]
     weighted = session_flows(ds, req, carry).drop("seconds")
     lineage = expand_rows(weighted, "rows").select(*LINEAGE_COLUMNS)
-    if output is not None:
-        return export_flows(lineage, output, partition_by=MONTH)
+    target = resolve_output(spark, output, "session_lineage")
+    if target is not None:
+        return export_flows(lineage, target, partition_by=MONTH)
     return lineage
 
 

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stageflow.sources.dataset import Dataset
-from stageflow.sources.sinks import export_flows
+from stageflow.sources.sinks import AUTO, export_flows, resolve_output
+
+log = logging.getLogger(__name__)
 
 QUARANTINE_COLUMNS = ("smba_id", "content_id", "start_time", "start_month", "loaded_at")
 
@@ -34,20 +38,29 @@ def failure_reasons() -> Column:
 
 
 def quarantine_raw_sessions(spark: SparkSession, location: str,
-                            clean_output: str | None = None,
-                            quarantine_output: str | None = None) -> DataFrame:
+                            clean_output: str | None = AUTO,
+                            quarantine_output: str | None = AUTO) -> DataFrame:
     """Rows of ``session_raw`` that fail validation, with the reasons.
 
-    With output locations the clean rows (unchanged) and the quarantined rows
-    are written as two tables; every input row lands in exactly one of them.
+    The clean rows (unchanged) and the quarantined rows are written as two
+    tables (by default to fresh shared folders; ``None`` skips a table);
+    every input row lands in exactly one of them. Both row counts are logged,
+    and the quarantined table is returned as read back.
     """
     raw = Dataset(spark, location).table("session_raw")
     tagged = raw.withColumn("reasons", failure_reasons())
     quarantined = tagged.where(F.size("reasons") > 0).select(*QUARANTINE_COLUMNS, "reasons")
-    if clean_output is not None:
-        export_flows(tagged.where(F.size("reasons") == 0).drop("reasons"), clean_output)
-    if quarantine_output is not None:
-        return export_flows(quarantined, quarantine_output)
+    clean_target = resolve_output(spark, clean_output, "session_raw_clean")
+    bad_target = resolve_output(spark, quarantine_output, "session_raw_quarantine")
+    if clean_target is not None:
+        export_flows(tagged.where(F.size("reasons") == 0).drop("reasons"), clean_target)
+    if bad_target is not None:
+        quarantined = export_flows(quarantined, bad_target)
+    if clean_target is not None and bad_target is not None:
+        counts = {r.output: r.rows for r in
+                  quarantine_counts(spark, clean_target, bad_target).collect()}
+        log.info("session_raw: %d clean rows, %d quarantined rows",
+                 counts["clean"], counts["quarantined"])
     return quarantined
 
 

@@ -28,6 +28,17 @@ def shared_dir(spark: SparkSession) -> str:
     return value.rstrip("/")
 
 
+# Output choice meaning "write to a fresh folder under the shared checkpoint folder".
+AUTO = "auto"
+
+
+def resolve_output(spark: SparkSession, output: str | None, name: str) -> str | None:
+    """Where a job writes: ``None`` (do not write), a path, or ``AUTO`` for a fresh folder."""
+    if output == AUTO:
+        return fresh_location(spark, name)
+    return output
+
+
 def fresh_location(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/stageflow/{name}-{uuid.uuid4().hex[:12]}"

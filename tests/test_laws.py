@@ -168,3 +168,21 @@ def test_approx_reach_within_five_percent(spark, sf):
               for r in lineage.approx_viewer_reach(spark, sf).collect()}
     assert set(exact) == set(approx)
     assert all(abs(approx[k] - v) <= 0.05 * v for k, v in exact.items())
+
+
+def test_quarantine_splits_every_row(spark, sf, scratch):
+    from stageflow.sources.quarantine import quarantine_counts, quarantine_raw_sessions
+    clean, bad = os.path.join(scratch, "clean"), os.path.join(scratch, "bad")
+    rows = quarantine_raw_sessions(spark, sf, clean, bad).collect()
+    counts = {r.output: r.rows for r in quarantine_counts(spark, clean, bad).collect()}
+    total = spark.read.parquet(f"{sf}/session_raw.parquet").count()
+    assert counts["quarantined"] == len(rows) and counts["clean"] + len(rows) == total
+    assert all(r.reasons == sorted(r.reasons) and r.reasons for r in rows)
+
+
+def test_every_month_table_is_partitioned_by_month(spark, sf, scratch):
+    target = os.path.join(scratch, "paths")
+    out = flows.flow_paths_all_months(spark, sf, output=target)
+    months = {r.start_month.isoformat() for r in out.select("start_month").distinct().collect()}
+    folders = {n.split("=", 1)[1] for n in os.listdir(target) if n.startswith("start_month=")}
+    assert months == folders
