@@ -12,7 +12,7 @@ def _plan(df) -> str:
 
 
 def test_flow_paths_plan(spark, data_dir):
-    df = flows.flow_paths(spark, os.path.join(data_dir, "sf0.01"))
+    df = flows.flow_paths(spark, os.path.join(data_dir, "sf0.01"), output=None)
     plan = _plan(df)
     for banned in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct",
                    "BroadcastNestedLoopJoin"):
@@ -24,5 +24,5 @@ def test_flow_paths_plan(spark, data_dir):
 
 
 def test_every_month_plan_has_no_python(spark, data_dir):
-    plan = _plan(flows.flow_links_all_months(spark, os.path.join(data_dir, "sf0.01")))
+    plan = _plan(flows.flow_links_all_months(spark, os.path.join(data_dir, "sf0.01"), output=None))
     assert "EvalPython" not in plan and "CartesianProduct" not in plan
