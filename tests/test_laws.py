@@ -186,3 +186,23 @@ def test_every_month_table_is_partitioned_by_month(spark, sf, scratch):
     months = {r.start_month.isoformat() for r in out.select("start_month").distinct().collect()}
     folders = {n.split("=", 1)[1] for n in os.listdir(target) if n.startswith("start_month=")}
     assert months == folders
+
+
+def test_copied_rows_multiply_as_counts(spark, scratch):
+    # One session copied 4,000 times in the raw table and 3,000 times at stage 3
+    # stands for 12 million joined rows; the report counts them without building them.
+    raw = base_session(0)
+    tables = {
+        "session_raw": [raw] * 4000 + [base_session(i) for i in range(1, 12)],
+        "session_processed": [stage_row(raw)] * 3000,
+        "session_apv_assign": [stage_row(raw)],
+        "session_unknown_assign": [stage_row(raw, with_season=True)],
+    }
+    folder = write_dataset(spark, scratch, tables)
+    rows = sorted(tuple(r) for r in flows.flow_paths(spark, folder, "2024-01-01").collect())
+    assert rows == [
+        ("A", "A", "A", "A", "A", "none", 12_000_000.0),
+        ("A", "A", "NULL", "NULL", "NULL", "none", 11.0),
+    ]
+    fan = {r.fanout: r.raw_rows for r in lineage.decision_key_fanout(spark, folder).collect()}
+    assert fan == {3000: 4000, 1: 11}
