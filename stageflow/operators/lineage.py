@@ -167,7 +167,9 @@ def trace_stages(sessions: DataFrame, ds: Dataset, req: FlowRequest) -> DataFram
     key = [*SESSION_KEY, *req.scope]
     traced = sessions
     for table, prefix in STAGE_TABLES:
-        traced = traced.join(snapshot_counts(ds, table, prefix, req), on=key, how="left")
+        counts = ds.derived(("snapshot", table, req),
+                            lambda t=table, p=prefix: snapshot_counts(ds, t, p, req))
+        traced = traced.join(counts, on=key, how="left")
     weight = F.lit(1).cast("long")
     for _, prefix in STAGE_TABLES:
         weight = weight * F.coalesce(F.col(f"{prefix}_n"), F.lit(1).cast("long"))
@@ -291,7 +293,7 @@ def resolve_phases(traced: DataFrame, ds: Dataset, req: FlowRequest,
     else:
         collapsed = traced.select(*group_cols, F.col("weight").alias("_w"),
                                   (F.col("weight") * F.col("duration")).alias("_s"))
-    totals, matches = decision_evidence(ds, req)
+    totals, matches = ds.derived(("evidence", req), lambda: decision_evidence(ds, req))
     k_cond = (
         (F.col("smba_id") == F.col("k_smba_id"))
         & (F.col("start_month") == F.col("k_start_month"))

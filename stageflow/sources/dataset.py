@@ -13,6 +13,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -60,11 +61,40 @@ def forget_schemas() -> None:
 
 @dataclass
 class Dataset:
-    """The input tables of one pipeline run, read with declared schemas."""
+    """The input tables of one pipeline run, read with declared schemas.
+
+    With ``keep_derived`` the aggregates built from the static tables (stage
+    and decision counts) are persisted the first time they are planned and
+    reused afterwards; stream jobs use this so every micro-batch joins
+    against the same prepared tables instead of rebuilding them.
+    """
 
     spark: SparkSession
     location: str
+    keep_derived: bool = False
     _raw: dict[str, DataFrame] = field(default_factory=dict, repr=False)
+    _derived: dict[tuple, object] = field(default_factory=dict, repr=False)
+
+    def derived(self, key: tuple, build):
+        """``build()`` (a DataFrame or a tuple of them), remembered and persisted
+        under ``key`` when ``keep_derived`` is set."""
+        if not self.keep_derived:
+            return build()
+        if key not in self._derived:
+            built = build()
+            if isinstance(built, tuple):
+                built = tuple(df.persist(StorageLevel.MEMORY_AND_DISK) for df in built)
+            else:
+                built = built.persist(StorageLevel.MEMORY_AND_DISK)
+            self._derived[key] = built
+        return self._derived[key]
+
+    def release(self) -> None:
+        """Unpersist the aggregates this dataset persisted."""
+        for built in self._derived.values():
+            for df in built if isinstance(built, tuple) else (built,):
+                df.unpersist()
+        self._derived.clear()
 
     def _source(self, name: str) -> DataFrame:
         if name not in self._raw:

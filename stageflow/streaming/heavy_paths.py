@@ -107,7 +107,7 @@ def approx_heavy_paths(spark: SparkSession, location: str, state_dir: str | None
                        source: str | None = None, k: int = COUNTERS) -> DataFrame:
     """Run the stream over what has arrived and report the heavy paths of each month."""
     state_dir = state_dir or fresh_location(spark, "approx_heavy_paths")
-    ds = Dataset(spark, location)
+    ds = Dataset(spark, location, keep_derived=True)
     query = (
         raw_stream(spark, location, source).writeStream
         .option("checkpointLocation", f"{state_dir}/checkpoint")
@@ -115,5 +115,8 @@ def approx_heavy_paths(spark: SparkSession, location: str, state_dir: str | None
         .trigger(availableNow=True)
         .start()
     )
-    query.awaitTermination()
+    try:
+        query.awaitTermination()
+    finally:
+        ds.release()
     return heavy_paths_report(spark, state_dir)

@@ -132,12 +132,16 @@ def stream_flow_paths(spark: SparkSession, location: str, state_dir: str | None
     to the running totals, so once every row has arrived the result is the
     every-month flow report exactly.
     """
-    ds = Dataset(spark, location)
+    ds = Dataset(spark, location, keep_derived=True)
     raw = raw_stream(spark, location, source)
     flows = session_flows(ds, FlowRequest(), ["start_month", *STAGES], raw=raw, collapse=False)
     agg = flows.groupBy("start_month", *PATH_KEY).agg(
         F.sum("rows").alias("rows"), F.sum("seconds").alias("seconds"))
-    totals, _ = _finish(spark, agg, ["start_month", *PATH_KEY], state_dir, "stream_flow_paths")
+    try:
+        totals, _ = _finish(spark, agg, ["start_month", *PATH_KEY], state_dir,
+                            "stream_flow_paths")
+    finally:
+        ds.release()
     return totals.where(supported()).select(
         "start_month", *PATH_KEY, rounded_minutes("seconds").alias("value"))
 
