@@ -323,3 +323,21 @@ def approx_flow_paths_sampled(spark: SparkSession, location: str,
     )
     return keep_paths(scaled).select(*PATH_KEY, "value", "sampled_rows",
                                      F.lit(float(fraction)).alias("fraction"))
+
+
+def flow_paths_weekly(spark: SparkSession, location: str) -> DataFrame:
+    """The every-month flow report split by the week (Monday) a session started in.
+
+    Tables are cut per month as in the monthly report; sessions are then
+    grouped by their start week inside the month, and the support rule applies
+    to each month, week and path. Shows attribution changes within a month.
+    """
+    from stageflow.operators.lineage import eligible_sessions, resolve_phases, trace_stages
+
+    ds, req = Dataset(spark, location), FlowRequest()
+    sessions = eligible_sessions(ds.table("session_raw"), req).withColumn(
+        "week", F.date_trunc("week", F.col("start_time")).cast("date"))
+    resolved = resolve_phases(trace_stages(sessions, ds, req), ds, req,
+                              ["start_month", "week", *STAGES])
+    groups = aggregate_paths(resolved, ("start_month", "week"))
+    return keep_paths(groups).select("start_month", "week", *PATH_COLUMNS)

@@ -220,3 +220,11 @@ FROM session_raw
 WHERE smba_id IS NOT NULL AND content_id IS NOT NULL AND start_time IS NOT NULL
 GROUP BY ALL HAVING COUNT(*) > 1
 """
+
+FLOW_PATHS_WEEKLY_SQL = f"""
+SELECT start_month, date_trunc('week', start_time)::DATE AS week, {_LABELS},
+       ROUND(SUM(duration)::DOUBLE / 60) AS value
+FROM ({session_lineage_sql(0.0)}) l
+GROUP BY ALL
+HAVING COUNT(*) > 10 OR stage2 = 'Linear TV'
+"""

@@ -69,6 +69,7 @@ JOBS = {
     "flow_funnel": (lineage.flow_funnel, lineage_sql.FLOW_FUNNEL_SQL),
     "path_month_over_month": (lineage.path_month_over_month, lineage_sql.PATH_MONTH_OVER_MONTH_SQL),
     "label_net_flow": (lineage.label_net_flow, lineage_sql.LABEL_NET_FLOW_SQL),
+    "flow_paths_weekly": (flows.flow_paths_weekly, flows_sql.FLOW_PATHS_WEEKLY_SQL),
     "stage12_flows": (audits.stage12_flows, audits_sql.STAGE12_FLOWS_SQL),
     "eligibility_breakdown": (audits.eligibility_breakdown, audits_sql.ELIGIBILITY_BREAKDOWN_SQL),
     "duration_anomalies": (audits.duration_anomalies, audits_sql.DURATION_ANOMALIES_SQL),
