@@ -33,6 +33,11 @@ def parse_month(month: str | dt.date) -> dt.date:
     return value
 
 
+def timestamp_ntz(value: dt.datetime) -> Column:
+    """A zone-less timestamp literal, built from text so no time zone shifts it."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def check_confidence(min_confidence: float) -> float:
     """A confidence threshold between 0 and 1 inclusive."""
     value = float(min_confidence)

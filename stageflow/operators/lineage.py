@@ -39,6 +39,7 @@ from stageflow.functions.filters import (
     in_month,
     longer_than,
     parse_month,
+    timestamp_ntz,
 )
 from stageflow.functions.labels import linear_stage_label, stage_label
 from stageflow.sources.dataset import Dataset
@@ -124,7 +125,7 @@ def eligible_sessions(raw: DataFrame, req: FlowRequest, confidence: bool = True)
     if confidence:
         df = df.where(confident(req.min_confidence))
     if req.loaded_by is not None:
-        df = df.where(F.col("loaded_at") <= F.lit(req.loaded_by))
+        df = df.where(F.col("loaded_at") <= timestamp_ntz(req.loaded_by))
     return df.select(
         *SESSION_KEY,
         "start_month",

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stageflow.functions.filters import parse_month
+from stageflow.functions.filters import parse_month, timestamp_ntz
 from stageflow.operators.lineage import FlowRequest
 from stageflow.plans.flows import DEFAULT_MONTH, MONTH, PATH_COLUMNS, kept_paths, month_close
 from stageflow.sources.dataset import Dataset
@@ -147,7 +147,7 @@ def refresh_late_sessions(spark: SparkSession, location: str,
     before = kept_paths(ds, FlowRequest(loaded_by=cutoff), MONTH)
     publish_months(spark, before, target, months)
     late = (
-        ds.table("session_raw").where(F.col("loaded_at") > F.lit(cutoff))
+        ds.table("session_raw").where(F.col("loaded_at") > timestamp_ntz(cutoff))
         .select("start_month").distinct().collect()
     )
     touched = sorted(r[0] for r in late if r[0] is not None)

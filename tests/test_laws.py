@@ -206,3 +206,14 @@ def test_copied_rows_multiply_as_counts(spark, scratch):
     ]
     fan = {r.fanout: r.raw_rows for r in lineage.decision_key_fanout(spark, folder).collect()}
     assert fan == {3000: 4000, 1: 11}
+
+
+def test_as_of_cutoff_ignores_session_time_zone(spark, sf):
+    before = sorted(map(tuple, flows.flow_paths_as_of(spark, sf, as_of="2025-08-20 12:00:00").collect()))
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        after = sorted(map(tuple, flows.flow_paths_as_of(
+            spark, sf, as_of="2025-08-20 12:00:00").collect()))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert before == after
