@@ -27,7 +27,7 @@ from stageflow.plans import (
     lineage,
     lineage_sql,
 )
-from stageflow.sources import dataset, quarantine
+from stageflow.sources import dataset, dataset_sql, quarantine
 from stageflow.streaming import raw_stream
 
 TABLES = ["session_raw", "session_processed", "session_apv_assign", "session_unknown_assign",
@@ -41,6 +41,7 @@ JOBS = {
     "flow_count": (flows.flow_count, flows_sql.FLOW_COUNT_SQL),
     "flow_report": (flows.flow_report, flows_sql.FLOW_REPORT_SQL),
     "load_dataset": (dataset.load_dataset, flows_sql.LOAD_DATASET_SQL),
+    "check_input_schemas": (dataset.check_input_schemas, dataset_sql.CHECK_INPUT_SCHEMAS_SQL),
     "flow_paths_all_months": (flows.flow_paths_all_months, flows_sql.FLOW_PATHS_ALL_MONTHS_SQL),
     "flow_nodes_all_months": (flows.flow_nodes_all_months, flows_sql.FLOW_NODES_ALL_MONTHS_SQL),
     "flow_links_all_months": (flows.flow_links_all_months, flows_sql.FLOW_LINKS_ALL_MONTHS_SQL),
