@@ -12,7 +12,9 @@ aggregation runs in *update* mode; each micro-batch writes the keys it
 changed into its own folder ``changes/batch_id=<n>``, overwriting that folder
 when a batch is replayed after a failure, so restarts from the checkpoint
 neither lose nor repeat rows. The results table is the latest row per key
-over all batches.
+over all batches; every ``SNAPSHOT_EVERY`` batches that table is also
+written as ``snapshots/upto=<n>``, so reading it touches one snapshot and the
+batches after it.
 """
 
 from __future__ import annotations
@@ -30,7 +32,7 @@ from stageflow.operators.lineage import SESSION_KEY, FlowRequest, session_flows
 from stageflow.operators.paths import PATH_KEY, supported
 from stageflow.sources.dataset import Dataset
 from stageflow.sources.schemas import STAGES
-from stageflow.sources.sinks import fresh_location, path_exists
+from stageflow.sources.sinks import fresh_location, list_names, path_exists
 
 def raw_stream(spark: SparkSession, location: str, source: str | None = None,
                max_files_per_trigger: int | None = None) -> DataFrame:
@@ -71,16 +73,29 @@ def _table_path(ds: Dataset, name: str) -> str:
     return path if path_exists(ds.spark, path) else f"{base}/{name}"
 
 
-def _write_changes(changes: str, keep: Column | None) -> Callable[[DataFrame, int], None]:
+# Every this many micro-batches the latest row per key is folded into a snapshot,
+# so reading the results touches one snapshot and the batches after it.
+SNAPSHOT_EVERY = 50
+
+
+def _write_changes(changes: str, keep: Column | None, key: Sequence[str],
+                   schema: T.StructType) -> Callable[[DataFrame, int], None]:
+    state_dir = changes.rsplit("/", 1)[0]
+
     def write(batch: DataFrame, batch_id: int) -> None:
         if keep is not None:
             batch = batch.where(keep)
         batch.write.mode("overwrite").parquet(f"{changes}/batch_id={batch_id}")
+        if batch_id > 0 and batch_id % SNAPSHOT_EVERY == 0:
+            snapshot = latest_rows(batch.sparkSession, state_dir, key, schema, upto=batch_id)
+            snapshot.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode(
+                "overwrite").parquet(f"{state_dir}/snapshots/upto={batch_id}")
     return write
 
 
-def run_update_stream(agg: DataFrame, state_dir: str, available_now: bool = True,
-                      processing_time: str | None = None, keep: Column | None = None):
+def run_update_stream(agg: DataFrame, state_dir: str, key: Sequence[str],
+                      available_now: bool = True, processing_time: str | None = None,
+                      keep: Column | None = None):
     """Start an update-mode aggregation that records changed keys per batch.
 
     ``state_dir`` holds ``checkpoint`` and ``changes``; starting again with the
@@ -91,7 +106,7 @@ def run_update_stream(agg: DataFrame, state_dir: str, available_now: bool = True
     writer = (
         agg.writeStream.outputMode("update")
         .option("checkpointLocation", f"{state_dir}/checkpoint")
-        .foreachBatch(_write_changes(f"{state_dir}/changes", keep))
+        .foreachBatch(_write_changes(f"{state_dir}/changes", keep, key, agg.schema))
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -100,13 +115,29 @@ def run_update_stream(agg: DataFrame, state_dir: str, available_now: bool = True
     return writer.start()
 
 
+def _snapshots(spark: SparkSession, state_dir: str, upto: int | None) -> list[int]:
+    names = list_names(spark, f"{state_dir}/snapshots")
+    ids = [int(n.split("=", 1)[1]) for n in names if n.startswith("upto=")]
+    return sorted(i for i in ids if upto is None or i < upto)
+
+
 def latest_rows(spark: SparkSession, state_dir: str, key: Sequence[str],
-                schema: T.StructType) -> DataFrame:
-    """The results table: for every key, its row from the latest batch that changed it."""
+                schema: T.StructType, upto: int | None = None) -> DataFrame:
+    """The results table: for every key, its row from the latest batch that changed it.
+
+    Reads the newest snapshot (if any) and the batches after it; ``upto``
+    limits the batches read to those up to that id.
+    """
     changes = f"{state_dir}/changes"
     if not path_exists(spark, changes):
         return spark.createDataFrame([], schema)
     df = spark.read.parquet(changes)
+    snaps = _snapshots(spark, state_dir, upto)
+    if snaps:
+        base = spark.read.parquet(f"{state_dir}/snapshots/upto={snaps[-1]}")
+        df = df.where(F.col("batch_id") > snaps[-1]).unionByName(base)
+    if upto is not None:
+        df = df.where(F.col("batch_id") <= upto)
     values = [c for c in schema.fieldNames() if c not in key]
     if not values:
         return df.select(*key).distinct()
@@ -118,7 +149,7 @@ def latest_rows(spark: SparkSession, state_dir: str, key: Sequence[str],
 def _finish(spark: SparkSession, agg: DataFrame, key: Sequence[str], state_dir: str | None,
             name: str, keep: Column | None = None) -> tuple[DataFrame, str]:
     state_dir = state_dir or fresh_location(spark, name)
-    query = run_update_stream(agg, state_dir, keep=keep)
+    query = run_update_stream(agg, state_dir, key, keep=keep)
     query.awaitTermination()
     return latest_rows(spark, state_dir, key, agg.schema), state_dir
 

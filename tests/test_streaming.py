@@ -95,3 +95,19 @@ def test_merge_summaries_keeps_k_counters(spark):
     merged = heavy_paths.merge_summaries(df, k=3).collect()
     assert len(merged) == 3
     assert sorted(r.seconds for r in merged) == [1, 2, 3]
+
+
+def test_snapshots_do_not_change_results(spark, sf, scratch, monkeypatch):
+    monkeypatch.setattr(raw_stream, "SNAPSHOT_EVERY", 1)
+    source = os.path.join(scratch, "incoming")
+    os.makedirs(source)
+    state = os.path.join(scratch, "minutes")
+    for move in _arrivals(sf, source, 3):
+        _arrive(move)
+        result = raw_stream.stream_stage_minutes(spark, sf, state_dir=state, source=source)
+    assert sorted(os.listdir(os.path.join(state, "snapshots"))) == ["upto=1", "upto=2"]
+    raw = spark.read.parquet(f"{sf}/session_raw.parquet").where("duration > 30")
+    rows = {(r.start_month, r.stage): r.rows for r in
+            result.groupBy("start_month", "stage").agg(F.sum("rows").alias("rows")).collect()}
+    per_month = {r[0]: r[1] for r in raw.groupBy("start_month").count().collect()}
+    assert rows == {(m, s): n for m, n in per_month.items() for s in (1, 2)}
