@@ -217,3 +217,17 @@ def test_as_of_cutoff_ignores_session_time_zone(spark, sf):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert before == after
+
+
+def test_per_title_report_equals_single_title_requests(spark, sf):
+    by_title = flows.flow_paths_by_title(spark, sf, output=None).where(
+        F.col("start_month") == F.lit("2025-08-01").cast("date"))
+    titles = [r.title_id for r in by_title.groupBy("title_id").count()
+              .orderBy(F.desc("count"), "title_id").limit(3).collect()]
+    assert titles
+    for title in titles:
+        expected = sorted(map(tuple, flows.flow_paths(spark, sf, "2025-08-01", title,
+                                                      output=None).collect()))
+        got = sorted(tuple(r[c] for c in PATH_COLUMNS)
+                     for r in by_title.where(F.col("title_id") == title).collect())
+        assert got == expected
