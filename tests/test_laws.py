@@ -231,3 +231,13 @@ def test_per_title_report_equals_single_title_requests(spark, sf):
         got = sorted(tuple(r[c] for c in PATH_COLUMNS)
                      for r in by_title.where(F.col("title_id") == title).collect())
         assert got == expected
+
+
+def test_sweep_equals_single_threshold_requests(spark, sf):
+    sweep = flows.flow_paths_confidence_sweep(spark, sf).where(
+        (F.col("start_month") == F.lit("2025-08-01").cast("date"))
+        & (F.col("min_confidence") == F.lit(0.7)))
+    got = sorted(tuple(r[c] for c in PATH_COLUMNS) for r in sweep.collect())
+    expected = sorted(map(tuple, flows.flow_paths(spark, sf, "2025-08-01", "", 0.7,
+                                                  output=None).collect()))
+    assert got == expected and got
