@@ -241,3 +241,10 @@ def test_sweep_equals_single_threshold_requests(spark, sf):
     expected = sorted(map(tuple, flows.flow_paths(spark, sf, "2025-08-01", "", 0.7,
                                                   output=None).collect()))
     assert got == expected and got
+
+
+def test_as_of_after_last_load_equals_report(spark, sf):
+    last = spark.read.parquet(f"{sf}/session_raw.parquet").agg(F.max("loaded_at")).first()[0]
+    got = sorted(map(tuple, flows.flow_paths_as_of(spark, sf, as_of=last).collect()))
+    expected = sorted(map(tuple, flows.flow_paths(spark, sf, output=None).collect()))
+    assert got == expected
