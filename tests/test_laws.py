@@ -248,3 +248,14 @@ def test_as_of_after_last_load_equals_report(spark, sf):
     got = sorted(map(tuple, flows.flow_paths_as_of(spark, sf, as_of=last).collect()))
     expected = sorted(map(tuple, flows.flow_paths(spark, sf, output=None).collect()))
     assert got == expected
+
+
+def test_catalog_dataset_matches_folder(spark, data_dir):
+    small = os.path.join(data_dir, "sf0.001")
+    for name in ["session_raw", "session_processed", "session_apv_assign",
+                 "session_unknown_assign", "title_update_specific", "title_update_generic",
+                 "title_app_dist", "app_dist", "service_palette"]:
+        spark.read.parquet(f"{small}/{name}.parquet").createOrReplaceGlobalTempView(name)
+    got = flows.flow_nodes(spark, "catalog:global_temp")
+    expected = flows.flow_nodes(spark, small)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
