@@ -5,10 +5,23 @@ Each job applies one operator to its whole table and returns the columns that a
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stageflow.llm import line_dedup, mixing, packing, quality_rules, simhash
+from stageflow.llm import (
+    license_scan,
+    line_dedup,
+    lm_scoring,
+    mixing,
+    multi_index,
+    packing,
+    quality_rules,
+    secret_scan,
+    simhash,
+    token_counts,
+)
 from stageflow.llm.common import read_table
 
 
@@ -41,3 +54,32 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The numbers of every document's lines that occur earlier, up to one changed word."""
     return line_dedup.line_report(read_table(spark, folder, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest other vectors of every fiftieth vector."""
+    return multi_index.nearest_vectors(read_table(spark, folder, "embeddings"), query_every=50, neighbours=5)
+
+
+def license_finds(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence phrases and notices of every document."""
+    return license_scan.scan_licenses(read_table(spark, folder, "documents"))
+
+
+def token_totals(spark: SparkSession, folder: str, vocabulary_file: str | None = None) -> DataFrame:
+    """Tokens of every document; the vocabulary defaults to ``word_bpe_49k.json`` in ``$TOKENIZER_DIR``."""
+    file = vocabulary_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return token_counts.count_tokens(read_table(spark, folder, "documents"), file, limit=2048)
+
+
+def secret_finds(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts and places of the secrets of every document."""
+    found = secret_scan.scan_secrets(read_table(spark, folder, "documents"))
+    return found.select("doc_id", "n_assign", "n_access", "n_hex", F.sha2("base_text", 256).alias("base_sha256"),
+                        F.col("span_text").alias("spans"))
+
+
+def model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probability of every document; one id in seven, by its checksum, is held out."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    return lm_scoring.score_documents(read_table(spark, folder, "documents"), held_out)
