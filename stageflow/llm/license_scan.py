@@ -16,6 +16,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from stageflow.llm.common import row_key
 
@@ -65,7 +66,7 @@ def pair_hashes(words: list[bytes], known: dict[bytes, int]) -> np.ndarray:
     return (hashes[:-1] * _BASE + hashes[1:]).view(np.int64)
 
 
-@F.arrow_udf("struct<n_words: bigint, pairs: array<bigint>>")
+@F.arrow_udf(T.StructType().add("n_words", "long").add("pairs", T.ArrayType(T.LongType())))
 def _scanned(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     """Word count and pair hashes, with a null in front of the hashes that stands for the document itself."""
     known: dict[bytes, int] = {}

@@ -18,6 +18,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from stageflow.llm.common import durable, one_row_per, row_key
 
@@ -55,7 +56,8 @@ def line_prints(text: bytes | None) -> list[tuple[int, int, list[int]]]:
     return found
 
 
-@F.arrow_udf("array<struct<line: int, hash: bigint, halves: array<bigint>>>")
+@F.arrow_udf(T.ArrayType(T.StructType().add("line", "integer").add("hash", "long").add(
+    "halves", T.ArrayType(T.LongType()))))
 def _line_prints(texts: pa.Array) -> pa.Array:
     kind = pa.list_(pa.struct([("line", pa.int32()), ("hash", pa.int64()), ("halves", pa.list_(pa.int64()))]))
     return pa.array([[{"line": n, "hash": h, "halves": x} for n, h, x in line_prints(t.as_py())]
@@ -93,7 +95,7 @@ def within_one_edit(a: bytes, b: bytes) -> bool:
     return a[same + (len(a) == len(b)):] == b[same + 1:]
 
 
-@F.arrow_udf("boolean")
+@F.arrow_udf(T.BooleanType())
 def _within_one_edit(a: pa.Array, b: pa.Array) -> pa.Array:
     return pa.array([within_one_edit(x.as_py(), y.as_py()) for x, y in zip(a, b)], pa.bool_())
 
@@ -150,7 +152,7 @@ def repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str
             .groupBy("place.key").agg(F.array_sort(F.collect_set("place.line")).alias("removed")))
 
 
-@F.arrow_udf("string")
+@F.arrow_udf(T.StringType())
 def _without_lines(texts: pa.Array, removed: pa.Array) -> pa.Array:
     def cut(text: str | None, numbers: list[int] | None) -> str | None:
         if text is None or not numbers:

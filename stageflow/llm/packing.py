@@ -15,6 +15,7 @@ from itertools import islice
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from stageflow.llm.common import WORD_PATTERN, durable, one_row_per, row_key
 
@@ -100,7 +101,7 @@ def pack_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str
                          "sequence_id", "capacity", "start")
 
 
-@F.arrow_udf("string")
+@F.arrow_udf(T.StringType())
 def _piece_text(texts: pa.Array, first_words: pa.Array, counts: pa.Array) -> pa.Array:
     def cut(text: str, first: int, count: int) -> str:
         starts = [m.start() for m in islice(_WORD.finditer(text), first, first + count + 1)]
