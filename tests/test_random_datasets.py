@@ -10,17 +10,15 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-import duckdb
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from stageflow.plans import steps, steps_sql
+from stageflow.plans import steps
 from tests.conftest import write_dataset
+from tests.plain_report import joined_rows, path_groups
 
 MONTH = dt.date(2025, 8, 1)
 SERVICES = ["A", "B", "Unknown", None]
-TABLES = ["session_raw", "session_processed", "session_apv_assign", "session_unknown_assign",
-          "title_update_specific", "title_update_generic", "title_app_dist", "app_dist"]
 
 
 @st.composite
@@ -86,10 +84,5 @@ def test_path_groups_equal_plain_joins(spark, scratch, tables):
     folder = os.path.join(scratch, f"d{len(os.listdir(scratch))}")
     write_dataset(spark, folder, tables)
     got = sorted(tuple(r) for r in steps.aggregate_paths_step(spark, folder).collect())
-    con = duckdb.connect()
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{folder}/{t}.parquet'")
-    want = sorted(tuple(r) for r in con.execute(
-        f"SELECT stage1, stage2, stage3, stage4, stage5, assignment_phase, rows, value "
-        f"FROM ({steps_sql.AGGREGATE_PATHS_SQL}) q").fetchall())
+    want = sorted((*path, *group) for path, group in path_groups(joined_rows(tables, MONTH)).items())
     assert got == want

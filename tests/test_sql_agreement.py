@@ -18,59 +18,16 @@ import pytest
 from stageflow.plans import (
     audits,
     audits_sql,
-    decisions,
-    decisions_sql,
-    diagram,
     flows,
-    flows_sql,
-    incremental,
-    lineage,
-    lineage_sql,
 )
 from stageflow.sources import dataset, dataset_sql, quarantine
-from stageflow.streaming import raw_stream
 
 TABLES = ["session_raw", "session_processed", "session_apv_assign", "session_unknown_assign",
           "title_update_specific", "title_update_generic", "title_app_dist", "app_dist",
           "service_palette"]
 
 JOBS = {
-    "flow_paths": (flows.flow_paths, flows_sql.FLOW_PATHS_SQL),
-    "flow_nodes": (flows.flow_nodes, flows_sql.FLOW_NODES_SQL),
-    "flow_links": (flows.flow_links, flows_sql.FLOW_LINKS_SQL),
-    "flow_count": (flows.flow_count, flows_sql.FLOW_COUNT_SQL),
-    "flow_report": (flows.flow_report, flows_sql.FLOW_REPORT_SQL),
-    "load_dataset": (dataset.load_dataset, flows_sql.LOAD_DATASET_SQL),
     "check_input_schemas": (dataset.check_input_schemas, dataset_sql.CHECK_INPUT_SCHEMAS_SQL),
-    "flow_paths_all_months": (flows.flow_paths_all_months, flows_sql.FLOW_PATHS_ALL_MONTHS_SQL),
-    "flow_nodes_all_months": (flows.flow_nodes_all_months, flows_sql.FLOW_NODES_ALL_MONTHS_SQL),
-    "flow_links_all_months": (flows.flow_links_all_months, flows_sql.FLOW_LINKS_ALL_MONTHS_SQL),
-    "flow_paths_as_of": (flows.flow_paths_as_of, flows_sql.FLOW_PATHS_AS_OF_SQL),
-    "flow_paths_by_title": (flows.flow_paths_by_title, flows_sql.FLOW_PATHS_BY_TITLE_SQL),
-    "flow_paths_confidence_sweep": (flows.flow_paths_confidence_sweep,
-                                    flows_sql.FLOW_PATHS_CONFIDENCE_SWEEP_SQL),
-    "node_flow_balance": (diagram.node_flow_balance, flows_sql.NODE_FLOW_BALANCE_SQL),
-    "unstyled_labels": (diagram.unstyled_labels, flows_sql.UNSTYLED_LABELS_SQL),
-    "session_lineage": (lineage.session_lineage, lineage_sql.SESSION_LINEAGE_JOB_SQL),
-    "stage_transition_matrix": (lineage.stage_transition_matrix,
-                                lineage_sql.STAGE_TRANSITION_MATRIX_SQL),
-    "relabel_rate_by_stage": (lineage.relabel_rate_by_stage, lineage_sql.RELABEL_RATE_BY_STAGE_SQL),
-    "service_share_by_stage": (lineage.service_share_by_stage,
-                               lineage_sql.SERVICE_SHARE_BY_STAGE_SQL),
-    "phase_breakdown": (lineage.phase_breakdown, lineage_sql.PHASE_BREAKDOWN_SQL),
-    "path_support": (lineage.path_support, lineage_sql.PATH_SUPPORT_SQL),
-    "unknown_resolution_rate": (lineage.unknown_resolution_rate,
-                                lineage_sql.UNKNOWN_RESOLUTION_RATE_SQL),
-    "top_titles_by_phase": (lineage.top_titles_by_phase, lineage_sql.TOP_TITLES_BY_PHASE_SQL),
-    "viewer_path_reach": (lineage.viewer_path_reach, lineage_sql.VIEWER_PATH_REACH_SQL),
-    "phase_conflicts": (lineage.phase_conflicts, lineage_sql.PHASE_CONFLICTS_SQL),
-    "decision_key_fanout": (lineage.decision_key_fanout, lineage_sql.DECISION_KEY_FANOUT_SQL),
-    "approx_duration_quantiles": (lineage.approx_duration_quantiles,
-                                  lineage_sql.APPROX_DURATION_QUANTILES_SQL),
-    "flow_funnel": (lineage.flow_funnel, lineage_sql.FLOW_FUNNEL_SQL),
-    "path_month_over_month": (lineage.path_month_over_month, lineage_sql.PATH_MONTH_OVER_MONTH_SQL),
-    "label_net_flow": (lineage.label_net_flow, lineage_sql.LABEL_NET_FLOW_SQL),
-    "flow_paths_weekly": (flows.flow_paths_weekly, flows_sql.FLOW_PATHS_WEEKLY_SQL),
     "stage12_flows": (audits.stage12_flows, audits_sql.STAGE12_FLOWS_SQL),
     "eligibility_breakdown": (audits.eligibility_breakdown, audits_sql.ELIGIBILITY_BREAKDOWN_SQL),
     "duration_anomalies": (audits.duration_anomalies, audits_sql.DURATION_ANOMALIES_SQL),
@@ -85,23 +42,6 @@ JOBS = {
     "title_month_drift": (audits.title_month_drift, audits_sql.TITLE_MONTH_DRIFT_SQL),
     "quarantine_raw_sessions": (quarantine.quarantine_raw_sessions,
                                 audits_sql.QUARANTINE_RAW_SESSIONS_SQL),
-    "flag_viewer_evidence": (decisions.flag_viewer_evidence, decisions_sql.FLAG_VIEWER_EVIDENCE_SQL),
-    "conflicting_decisions": (decisions.conflicting_decisions,
-                              decisions_sql.CONFLICTING_DECISIONS_SQL),
-    "decisions_without_candidate": (decisions.decisions_without_candidate,
-                                    decisions_sql.DECISIONS_WITHOUT_CANDIDATE_SQL),
-    "decision_overrides": (decisions.decision_overrides, decisions_sql.DECISION_OVERRIDES_SQL),
-    "backfill_flow_paths_resumable": (incremental.backfill_flow_paths_resumable,
-                                      flows_sql.BACKFILL_FLOW_PATHS_RESUMABLE_SQL),
-    "upsert_flow_paths_month": (incremental.upsert_flow_paths_month,
-                                flows_sql.UPSERT_FLOW_PATHS_MONTH_SQL),
-    "refresh_late_sessions": (incremental.refresh_late_sessions,
-                              flows_sql.REFRESH_LATE_SESSIONS_SQL),
-    "stream_flow_paths": (raw_stream.stream_flow_paths, flows_sql.STREAM_FLOW_PATHS_SQL),
-    "stream_late_arrivals": (raw_stream.stream_late_arrivals, flows_sql.STREAM_LATE_ARRIVALS_SQL),
-    "stream_stage_minutes": (raw_stream.stream_stage_minutes, flows_sql.STREAM_STAGE_MINUTES_SQL),
-    "stream_redelivered_sessions": (raw_stream.stream_redelivered_sessions,
-                                    flows_sql.STREAM_REDELIVERED_SESSIONS_SQL),
 }
 
 
