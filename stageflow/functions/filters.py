@@ -63,13 +63,13 @@ def for_title(title_id: str = "", column: str = "title_id") -> Column:
 
 
 def longer_than(seconds: int = MIN_DURATION_SECONDS, column: str = "duration") -> Column:
-    """Sessions strictly longer than the bound; a null duration fails."""
-    return F.coalesce(F.col(column) > F.lit(seconds), F.lit(False))
+    """Sessions strictly longer than the bound; a null duration gives null, which no filter keeps."""
+    return F.col(column) > F.lit(seconds)
 
 
 def is_linear(column: str = "content_type") -> Column:
     """Exact match on the linear content type; case and spaces count."""
-    return F.coalesce(F.col(column) == F.lit(LINEAR_TV), F.lit(False))
+    return F.col(column) == F.lit(LINEAR_TV)
 
 
 def confident(min_confidence: float = 0.0,
@@ -81,6 +81,4 @@ def confident(min_confidence: float = 0.0,
     """
     if min_confidence == 0.0:
         return F.lit(True)
-    return F.coalesce(F.col(score) >= F.lit(float(min_confidence)), F.lit(False)) | is_linear(
-        content_type
-    )
+    return (F.col(score) >= F.lit(float(min_confidence))) | is_linear(content_type)

@@ -57,6 +57,8 @@ def top_paths(paths: DataFrame, n: int, by: Sequence[str] = ()) -> DataFrame:
         )
     w = Window.partitionBy(*by).orderBy(*order)
     return (
-        paths.withColumn("cut_rank", (F.row_number().over(w) - 1).cast("long"))
-        .where(F.col("cut_rank") < n)
+        paths.withColumn("cut_rank", F.row_number().over(w))
+        # On the plain row number Spark trims each task's paths before the shuffle.
+        .where(F.col("cut_rank") <= n)
+        .withColumn("cut_rank", (F.col("cut_rank") - 1).cast("long"))
     )

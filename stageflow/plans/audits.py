@@ -56,7 +56,7 @@ def eligibility_breakdown(spark: SparkSession, location: str,
     raw = Dataset(spark, location).table("session_raw")
     dur = F.col("duration")
     long_enough = longer_than()
-    passes = confident(c)
+    passes = F.coalesce(confident(c), F.lit(False))
     score_passes = F.lit(True) if c == 0.0 else F.coalesce(
         F.col("app_probability_score") >= F.lit(c), F.lit(False))
     return raw.groupBy("start_month").agg(

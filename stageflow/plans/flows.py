@@ -14,7 +14,7 @@ of the join and grouping keys, so one distributed plan computes them all.
 from __future__ import annotations
 
 import datetime as dt
-import re
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -117,8 +117,8 @@ def flow_links(spark: SparkSession, location: str, month: str | dt.date = DEFAUL
 def request_name(req: FlowRequest) -> str:
     """A folder name that identifies a request."""
     month = req.month.isoformat() if req.month else "all"
-    title = re.sub(r"[^A-Za-z0-9_.-]", "_", req.title_id) if req.title_id else "all"
-    return f"month={month}_title={title}_conf={req.min_confidence:g}"
+    title = f"_title={quote(req.title_id, safe='')}" if req.title_id else ""
+    return f"month={month}{title}_conf={req.min_confidence:g}"
 
 
 def flow_report(spark: SparkSession, location: str, output_dir: str | None = None,

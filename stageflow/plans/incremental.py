@@ -85,8 +85,8 @@ def backfill_flow_paths_resumable(spark: SparkSession, location: str,
                                   target: str | None = None) -> DataFrame:
     """Build the every-month flow table one month at a time, resumably.
 
-    A month is finished once its partition folder is in place; the job then
-    records it under ``_committed/``. Started again after a stop, it skips
+    A month is finished once it is recorded under ``_committed/``, which happens
+    after its partition is in place; it may hold no path. Started again after a stop, it skips
     finished months and recomputes the unfinished one from scratch, so the
     target ends with every month exactly once. Rerunning a finished backfill
     changes nothing. Returns the target's rows.
@@ -95,10 +95,9 @@ def backfill_flow_paths_resumable(spark: SparkSession, location: str,
     ds = Dataset(spark, location)
     for month in raw_months(ds):
         marker = f"{target}/_committed/{month.isoformat()}"
-        if not path_exists(spark, _partition(target, month)):
+        if not path_exists(spark, marker):
             rows = kept_paths(ds, FlowRequest(month=month), MONTH)
             publish_months(spark, rows, target, [month])
-        if not path_exists(spark, marker):
             touch(spark, marker)
     return read_flow_table(spark, target)
 

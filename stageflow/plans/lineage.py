@@ -143,9 +143,14 @@ def path_support(spark: SparkSession, location: str) -> DataFrame:
 
 
 def unknown_resolution_rate(spark: SparkSession, location: str) -> DataFrame:
-    """Per month, joined rows still 'Unknown' after stage 4, and how stage 5 resolved them."""
-    flows = _month_flows(spark, location, ["stage4", "stage5"]).where(
-        F.col("stage4") == F.lit(UNKNOWN))
+    """Per month, joined rows still 'Unknown' after stage 4, and how stage 5 resolved them.
+
+    A month without such rows has a row of zeros.
+    """
+    unknown = F.col("stage4") == F.lit(UNKNOWN)
+    flows = _month_flows(spark, location, ["stage4", "stage5"]).withColumns({
+        "rows": F.when(unknown, F.col("rows")).otherwise(0),
+        "seconds": F.when(unknown, F.col("seconds")).otherwise(0)})
     still = F.col("stage5") == F.lit(UNKNOWN)
     missing = F.col("stage5") == F.lit(MISSING_LABEL)
     resolved = ~still & ~missing

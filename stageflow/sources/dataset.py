@@ -38,27 +38,6 @@ def _path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
-# Schemas already inferred in this Spark application, by table path. Reading
-# with a known schema skips the footer read; the file listing stays fresh, so
-# newly landed files are still picked up.
-_SCHEMAS: dict[tuple[str, str], T.StructType] = {}
-
-
-def _read_parquet(spark: SparkSession, path: str) -> DataFrame:
-    key = (spark.sparkContext.applicationId, path)
-    schema = _SCHEMAS.get(key)
-    if schema is None:
-        df = spark.read.parquet(path)
-        _SCHEMAS[key] = df.schema
-        return df
-    return spark.read.schema(schema).parquet(path)
-
-
-def forget_schemas() -> None:
-    """Drop remembered table schemas, after a table's columns were changed in place."""
-    _SCHEMAS.clear()
-
-
 @dataclass
 class Dataset:
     """The input tables of one pipeline run, read with declared schemas.
@@ -109,7 +88,7 @@ class Dataset:
                     if not _path_exists(self.spark, alt):
                         raise FileNotFoundError(f"table {name} not found under {self.location}")
                     path = alt
-                self._raw[name] = _read_parquet(self.spark, path)
+                self._raw[name] = self.spark.read.parquet(path)
         return self._raw[name]
 
     def found_types(self, name: str) -> dict[str, T.DataType]:
@@ -124,7 +103,7 @@ class Dataset:
         return T.TimestampNTZType()
 
     def table(self, name: str, optional: bool = True) -> DataFrame:
-        """The table with its declared columns only, validated and cast.
+        """The table with its declared columns only, validated.
 
         Raises :class:`SchemaError` naming the table and column when a required
         column is missing or has a type that cannot be used.
@@ -143,8 +122,8 @@ class Dataset:
                     f"table {name}: column {col_name} has type {got.simpleString()}, "
                     f"expected {expected.simpleString()}"
                 )
-            cols.append(F.col(col_name).cast(expected).alias(col_name) if got != expected
-                        else F.col(col_name))
+            # An accepted alternative is kept as it is, so that no fraction is lost.
+            cols.append(F.col(col_name))
         if optional:
             for col_name, expected in OPTIONAL_COLUMNS.get(name, []):
                 got = found.get(col_name)

@@ -182,7 +182,7 @@ def stream_late_arrivals(spark: SparkSession, location: str, state_dir: str | No
     """Per reporting month: all rows, rows loaded after the month closed, and the
     latest load time seen."""
     raw = raw_stream(spark, location, source)
-    closes = F.add_months(F.col("start_month"), 1).cast("timestamp_ntz")
+    closes = F.add_months(F.trunc("start_month", "month"), 1).cast("timestamp_ntz")
     agg = raw.groupBy("start_month").agg(
         F.count(F.lit(1)).cast("long").alias("rows"),
         F.sum(F.when(F.col("loaded_at") >= closes, 1).otherwise(0)).cast("long").alias("late_rows"),
