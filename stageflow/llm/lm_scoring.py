@@ -30,8 +30,8 @@ from pyspark.sql import functions as F
 from stageflow.llm.common import durable
 
 ORDER = 5
-SHARD_DOCUMENTS = 8192
-PART_WORDS = 200_000
+SHARD_DOCUMENTS = 4096
+PART_WORDS = 100_000
 # The most frequent languages have frequencies of their own, all others share one class.
 LANGUAGES = 16
 # A text ends with this token. No word holds a line break or a space; a space marks where words begin and end.
