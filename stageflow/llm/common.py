@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stageflow.sources.sinks import ensure_checkpoint_dir
+from stageflow.sources.sinks import ensure_checkpoint_dir, fresh_location
 
 # A word is a run of characters other than ASCII white space; bytes.split() finds the same words.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
@@ -16,9 +16,7 @@ def row_key(id_column: str, text_column: str) -> Column:
 
     Rows share a key only if id and text are equal; operators treat those rows alike.
     """
-    return F.struct(F.col(id_column).cast("string").alias("id"),
-                    F.xxhash64(F.col(text_column)).alias("text_hash"),
-                    F.length(F.col(text_column)).alias("length"))
+    return F.struct(F.col(id_column).alias("id"), F.xxhash64(F.col(text_column)).alias("text_hash"))
 
 
 def durable(frame: DataFrame) -> DataFrame:
@@ -27,6 +25,13 @@ def durable(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def stored(frame: DataFrame, name: str) -> DataFrame:
+    """Like ``durable`` for larger tables: compressed Parquet in a new folder beside the checkpoints."""
+    place = fresh_location(frame.sparkSession, name)
+    frame.write.parquet(place)
+    return frame.sparkSession.read.parquet(place)
+
+
 def one_row_per(frame: DataFrame, key: str) -> DataFrame:
     """Keep any one row of every key; meant for rows that are equal in all that matters."""
     numbered = frame.withColumn("_copy", F.row_number().over(

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stageflow.llm.common import durable, one_row_per, row_key
+from stageflow.llm.common import durable, one_row_per, row_key, stored
 
 # Shorter lines must be equal: one word in fewer than five is over a fifth of the line.
 MIN_WORDS = 5
@@ -78,12 +78,13 @@ def deletion_variants(line: bytes) -> tuple[np.ndarray, np.ndarray]:
 
 def _variant_rows(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in tables:
-        for place, line in zip(batch["place"], batch["line"]):
-            variants, gaps = deletion_variants(line.as_py())
-            count = len(gaps)
+        for start in range(0, len(batch), 500):
+            some = batch.slice(start, 500)
+            found = [deletion_variants(line.as_py()) for line in some["line"]]
+            owners = np.repeat(np.arange(len(found)), [len(gaps) for _, gaps in found])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(variants), pa.array(gaps), pa.array([place.as_py()] * count, place.type)],
-                names=["variant", "gap", "place"])
+                [pa.array(np.concatenate([v for v, _ in found])), pa.array(np.concatenate([g for _, g in found])),
+                 some["place"].take(pa.array(owners))], names=["variant", "gap", "place"])
 
 
 def within_one_edit(a: bytes, b: bytes) -> bool:
@@ -106,16 +107,17 @@ def _near_lines(texts: DataFrame, first: DataFrame) -> DataFrame:
     shared = halves.groupBy("half").agg(F.count("*").alias("lines")).where("lines > 1").select("half")
     wanted = (halves.join(shared, "half", "left_semi").select("place").distinct()
               .groupBy("place.key").agg(F.collect_list("place.line").alias("numbers")))
-    rows = texts.join(wanted, "key")
     line = F.explode(F.transform("numbers", lambda n: F.struct(
         n.alias("number"), F.element_at("lines", n + 1).alias("text"))))
-    lines = durable(rows.select("id", "key", "numbers", F.split("text", "\n", -1).alias("lines"))
-                    .select("id", "key", line.alias("line"))
-                    .select(F.struct("id", "key", F.col("line.number").alias("line")).alias("place"),
-                            F.col("line.text").cast("binary").alias("line")))
-    lines = one_row_per(lines, "place")
+    lines = durable(one_row_per(
+        texts.join(wanted, "key").select("key", "numbers", F.split("text", "\n", -1).alias("lines"))
+        .select("key", line.alias("line"))
+        .select(F.struct("key", F.col("line.number").alias("line")).alias("place"),
+                F.col("line.text").cast("binary").alias("line")), "place"))
     schema = f"variant bigint, gap int, place {dict(lines.dtypes)['place']}"
-    variants = lines.mapInArrow(_variant_rows, schema)
+    every = lines.repartition(F.col("place")).mapInArrow(_variant_rows, schema)
+    met = every.groupBy("variant").agg(F.count("*").alias("lines")).where("lines > 1").select("variant")
+    variants = durable(every.join(met, "variant", "left_semi"))
     # Lines with the same gap differ in that word; a whole line differs from any variant by one word.
     changed = (variants.where("gap >= 0").groupBy("variant", "gap")
                .agg(F.min("place").alias("keeper"), F.count("*").alias("lines")).where("lines > 1"))
@@ -138,13 +140,12 @@ def repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str
     White space between words does not count. Lines without words are never
     repeated. Rows equal in id and text count as one document.
     """
-    texts = docs.select(F.col(id_column).alias("id"), row_key(id_column, text_column).alias("key"),
-                        F.col(text_column).alias("text"))
-    found = texts.select("id", "key", F.explode(_line_prints(F.col("text").cast("binary"))).alias("found"))
-    lines = durable(found.select(F.struct("id", "key", F.col("found.line").alias("line")).alias("place"),
-                                 F.col("found.hash").alias("hash"), F.col("found.halves").alias("halves")))
-    first = lines.groupBy("hash").agg(F.min(F.struct("place", "halves")).alias("first")).select(
-        "hash", "first.*")
+    texts = docs.select(row_key(id_column, text_column).alias("key"), F.col(text_column).alias("text"))
+    found = texts.select("key", F.explode(_line_prints(F.col("text").cast("binary"))).alias("found"))
+    lines = stored(found.select(F.struct("key", F.col("found.line").alias("line")).alias("place"),
+                                F.col("found.hash").alias("hash"), F.col("found.halves").alias("halves")), "lines")
+    first = stored(lines.groupBy("hash").agg(F.min("place").alias("place"), F.first("halves").alias("halves")),
+                   "first-lines")
     near = _near_lines(texts, first).select(F.col("place").alias("near_place"))
     kept = (first.select("hash", F.col("place").alias("first_place"))
             .join(near, F.col("first_place") == F.col("near_place"), "left"))

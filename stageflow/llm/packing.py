@@ -91,13 +91,13 @@ def pack_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str
             "start", pa.array(starts, pa.int64()))
 
     # The pieces are stored, so their numbers stay the same when a task runs again.
-    dealt = pieces.select("key.*", "doc_id", "first_word", "n_words",
+    dealt = pieces.select("doc_id", "key.text_hash", "first_word", "n_words",
                           F.monotonically_increasing_id().alias("piece")).withColumn(
         "group", F.pmod(F.xxhash64("piece"), F.lit(groups)))
     packed = dealt.groupBy("group").applyInArrow(
-        pack, f"id string, text_hash bigint, length int, doc_id {dict(pieces.dtypes)['doc_id']}, "
+        pack, f"doc_id {dict(pieces.dtypes)['doc_id']}, text_hash bigint, "
               "first_word bigint, n_words bigint, sequence_id bigint, capacity int, start bigint")
-    return packed.select(F.struct("id", "text_hash", "length").alias("key"), "doc_id", "first_word", "n_words",
+    return packed.select(F.struct(F.col("doc_id").alias("id"), "text_hash").alias("key"), "doc_id", "first_word", "n_words",
                          "sequence_id", "capacity", "start")
 
 
