@@ -60,7 +60,7 @@ def license_words(text: bytes) -> list[bytes]:
 
 def pair_hashes(words: list[bytes], known: dict[bytes, int]) -> np.ndarray:
     """A hash of each two neighbouring words; ``known`` remembers the hashes of words."""
-    for word in set(words) - known.keys():
+    for word in (w for w in set(words) if w not in known):
         known[word] = xxhash.xxh64_intdigest(word, 0)
     hashes = np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
     return (hashes[:-1] * _BASE + hashes[1:]).view(np.int64)
@@ -107,8 +107,10 @@ def scan_licenses(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     """
     scanned = docs.select(F.col(id_column).alias("doc_id"), row_key(id_column, text_column).alias("key"),
                           _scanned(F.col(text_column).cast("binary")).alias("scan"))
-    pairs = scanned.select("doc_id", "key", F.col("scan.n_words").alias("n_words"),
-                           F.posexplode("scan.pairs").alias("place", "hash"))
+    # Taken apart before exploding, or every pair would carry all pairs of its document. The arrays are never
+    # empty; an inner explode would have Spark test that first, which scans the texts twice.
+    parts = scanned.select("doc_id", "key", F.col("scan.n_words").alias("n_words"), F.col("scan.pairs").alias("pairs"))
+    pairs = parts.select("doc_id", "key", "n_words", F.posexplode_outer("pairs").alias("place", "hash"))
     hits = pairs.join(F.broadcast(_templates(docs.sparkSession)), F.col("hash") == F.col("pair"), "left").where(
         "place = 0 or template is not null")
     one = F.lit(1).cast("bigint")
