@@ -112,7 +112,7 @@ class TokenCounter:
             split.append([w for part in parts for w in self.words.findall(self.normalizer.normalize_str(part))])
         if len(self.known) > REMEMBERED_WORDS:
             self.known.clear()
-        new = list({w for words in split for w in words} - self.known.keys())
+        new = list({w for words in split for w in words if w not in self.known})
         if new:
             self.known.update(zip(new, self.merges.counts([w.encode() for w in new]).tolist()))
         return [n + sum(map(self.known.__getitem__, words)) for n, words in zip(fixed, split)]
