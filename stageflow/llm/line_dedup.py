@@ -36,11 +36,21 @@ def _digest(words: list[bytes], seed: int) -> int:
     return _signed(xxhash.xxh64_intdigest(b" ".join(words), seed))
 
 
+def half_words(longer: int) -> int:
+    """Words compared at each end, if the longer of two lines has ``longer``: nearly half of them.
+
+    Rounded down to three binary digits, so that most neighbouring lengths
+    share a value and a line needs only one pair of half hashes.
+    """
+    half = (longer - 1) // 2
+    return half - half % (1 << max(half.bit_length() - 3, 0))
+
+
 def line_prints(text: bytes | None) -> list[tuple[int, int, list[int]]]:
     """``(line number, hash, half hashes)`` of every line with a word.
 
-    A partner is as long or one word longer or shorter, so the halves are
-    taken for the line's own length and for one word less.
+    A partner is as long or one word longer or shorter, so halves are taken
+    for the line as the longer of the two and as the shorter.
     """
     found = []
     for number, line in enumerate((text or b"").split(b"\n")):
@@ -48,7 +58,7 @@ def line_prints(text: bytes | None) -> list[tuple[int, int, list[int]]]:
         size = len(words)
         halves = []
         if size >= MIN_WORDS:
-            for half in {size // 2, (size - 1) // 2}:
+            for half in {half_words(size), half_words(size + 1)}:
                 halves.append(_digest(words[:half], 2 * half))
                 halves.append(_digest(words[size - half:], 2 * half + 1))
         if words:
@@ -105,8 +115,9 @@ def _near_lines(texts: DataFrame, first: DataFrame) -> DataFrame:
     """``(place, keeper)``: lines whose near copy first occurs earlier. ``first`` has each line's first place."""
     halves = first.select("place", F.explode("halves").alias("half"))
     shared = halves.groupBy("half").agg(F.count("*").alias("lines")).where("lines > 1").select("half")
-    wanted = (halves.join(shared, "half", "left_semi").select("place").distinct()
-              .groupBy("place.key").agg(F.collect_list("place.line").alias("numbers")))
+    # Stored, so that Spark knows its size: while it is small, the texts need no shuffle.
+    wanted = stored(halves.join(shared, "half", "left_semi").select("place").distinct()
+                    .groupBy("place.key").agg(F.collect_list("place.line").alias("numbers")), "lines-to-compare")
     line = F.explode(F.transform("numbers", lambda n: F.struct(
         n.alias("number"), F.element_at("lines", n + 1).alias("text"))))
     lines = durable(one_row_per(
