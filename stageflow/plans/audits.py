@@ -222,7 +222,7 @@ def duplicate_session_keys(spark: SparkSession, location: str) -> DataFrame:
     ds = Dataset(spark, location)
     parts = []
     for name in SESSION_TABLES:
-        df = ds.table(name)
+        df = ds.table(name, undeclared=True)
         whole = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_c"))
         per_key = whole.groupBy(*SESSION_KEY).agg(
             F.sum("_c").alias("_n"), F.count(F.lit(1)).alias("_variants"))

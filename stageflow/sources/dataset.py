@@ -102,8 +102,8 @@ class Dataset:
             return T.TimestampType()
         return T.TimestampNTZType()
 
-    def table(self, name: str, optional: bool = True) -> DataFrame:
-        """The table with its declared columns only, validated.
+    def table(self, name: str, optional: bool = True, undeclared: bool = False) -> DataFrame:
+        """The table with its declared columns only, validated; with ``undeclared``, its other columns follow.
 
         Raises :class:`SchemaError` naming the table and column when a required
         column is missing or has a type that cannot be used.
@@ -133,6 +133,9 @@ class Dataset:
                     cols.append(F.col(col_name))
                 else:
                     cols.append(F.col(col_name).cast(expected).alias(col_name))
+        if undeclared:
+            declared = {c for c, _ in [*REQUIRED_COLUMNS[name], *OPTIONAL_COLUMNS.get(name, [])]}
+            cols += [df[f"`{c}`"] for c in df.columns if c not in declared]
         return df.select(*cols)
 
     def require(self, name: str, column: str) -> None:

@@ -42,18 +42,20 @@ def quarantine_raw_sessions(spark: SparkSession, location: str,
                             quarantine_output: str | None = AUTO) -> DataFrame:
     """Rows of ``session_raw`` that fail validation, with the reasons.
 
-    The clean rows (unchanged) and the quarantined rows are written as two
+    The clean rows (unchanged, with all their columns) and the quarantined rows are written as two
     tables (by default to fresh shared folders; ``None`` skips a table);
     every input row lands in exactly one of them. Both row counts are logged,
     and the quarantined table is returned as read back.
     """
-    raw = Dataset(spark, location).table("session_raw")
-    tagged = raw.withColumn("reasons", failure_reasons())
-    quarantined = tagged.where(F.size("reasons") > 0).select(*QUARANTINE_COLUMNS, "reasons")
+    ds = Dataset(spark, location)
+    raw = ds.table("session_raw", undeclared=True)
+    reasons = failure_reasons()
+    quarantined = raw.where(F.size(reasons) > 0).select(*QUARANTINE_COLUMNS, reasons.alias("reasons"))
     clean_target = resolve_output(spark, clean_output, "session_raw_clean")
     bad_target = resolve_output(spark, quarantine_output, "session_raw_quarantine")
     if clean_target is not None:
-        export_flows(tagged.where(F.size("reasons") == 0).drop("reasons"), clean_target)
+        columns = [F.col(f"`{c}`") for c in ds.found_types("session_raw")]
+        export_flows(raw.where(F.size(reasons) == 0).select(*columns), clean_target)
     if bad_target is not None:
         quarantined = export_flows(quarantined, bad_target)
     if clean_target is not None and bad_target is not None:

@@ -8,8 +8,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from stageflow.plans import flows, steps
-from stageflow.sources import dataset
+from stageflow.plans import audits, flows, steps
+from stageflow.sources import dataset, quarantine
 from tests.conftest import base_session, stage_row, write_dataset
 
 
@@ -36,6 +36,20 @@ def test_a_column_dropped_during_the_session_is_noticed(spark, scratch):
         flows.flow_paths(spark, folder, month="2024-01-01")
 
 
+def test_columns_beyond_the_declared_ones_count_and_are_kept(spark, scratch):
+    folder = write_dataset(spark, os.path.join(scratch, "d"), {"session_raw": [base_session(0), base_session(0)]})
+    file = f"{folder}/session_raw.parquet"
+    table = pq.read_table(file)
+    pq.write_table(table.append_column("reasons", pa.array(["a", "b"])), file)
+    found = audits.duplicate_session_keys(spark, folder).where("table_name = 'session_raw'").first()
+    assert (found.exact_repeats, found.conflicting_keys) == (0, 1)
+    clean = os.path.join(scratch, "clean")
+    assert quarantine.quarantine_raw_sessions(spark, folder, clean, None).count() == 0
+    kept = spark.read.parquet(clean)
+    assert kept.columns == [*table.column_names, "reasons"]
+    assert sorted(r.reasons for r in kept.collect()) == ["a", "b"]
+
+
 def test_duration_filter_reaches_the_scan(spark, data_dir):
     plan = steps.filter_duration(spark, os.path.join(data_dir, "sf0.001"))._jdf.queryExecution().toString()
     assert "GreaterThan(duration,30)" in plan
