@@ -1,12 +1,18 @@
-"""Repeated lines across a corpus, up to one changed word, by a deletion-neighbourhood join.
-
-Every line stands for itself and for its variants with one word left out. Two
-lines within one word edit (a word changed, added or removed) share such a
-variant, so equal variants are joined by their hashes and the pairs verified.
-
-Before variants are made, lines without a possible partner are set aside: if
-two lines are one edit apart, their first or their last halves are equal. This
-loses no pair and leaves a small part of the lines to expand.
+"""Repeated lines across a corpus, up to one changed word in ten.
+
+Lines under twenty words may differ by one word edit (a word changed, added or
+removed). Every line stands for itself and for its variants with one word left
+out. Two lines within one edit share such a variant, so equal variants are
+joined by their hashes and the pairs verified. Before variants are made, lines
+without a possible partner are set aside: if two lines are one edit apart, their
+first or their last halves are equal. This loses no pair and leaves a small part
+of the lines to expand.
+
+Longer lines may differ by more edits, and variants for several edits would be
+too many. But so few edits leave a run of at least ``shared_run`` words equal
+somewhere. Of every such run in a line, the five neighbouring words with the
+smallest hash are its seed. Equal runs have equal seeds wherever they stand, so
+lines are joined on seeds, which loses no pair either, and verified as a whole.
 """
 
 from __future__ import annotations
@@ -16,7 +22,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,6 +30,11 @@ from stageflow.llm.common import durable, one_row_per, row_key, stored
 
 # Shorter lines must be equal: one word in fewer than five is over a fifth of the line.
 MIN_WORDS = 5
+# From here on a line may differ by a tenth of its words, two or more.
+LONG_LINE = 20
+# The fewest words of a line that is near one of LONG_LINE words.
+_SEEDED_LINE = LONG_LINE - LONG_LINE // 10
+_SEED_WORDS = 5
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 
@@ -36,6 +47,11 @@ def _digest(words: list[bytes], seed: int) -> int:
     return _signed(xxhash.xxh64_intdigest(b" ".join(words), seed))
 
 
+def most_edits(longer: int) -> int:
+    """Word edits allowed between two lines, if the longer one has ``longer`` words."""
+    return max(1, longer // 10)
+
+
 def half_words(longer: int) -> int:
     """Words compared at each end, if the longer of two lines has ``longer``: nearly half of them.
 
@@ -58,7 +74,7 @@ def line_prints(text: bytes | None) -> list[tuple[int, int, list[int]]]:
         size = len(words)
         halves = []
         if size >= MIN_WORDS:
-            for half in {half_words(size), half_words(size + 1)}:
+            for half in {half_words(longer) for longer in (size, size + 1) if longer < LONG_LINE}:
                 halves.append(_digest(words[:half], 2 * half))
                 halves.append(_digest(words[size - half:], 2 * half + 1))
         if words:
@@ -90,6 +106,9 @@ def _variant_rows(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in tables:
         for start in range(0, len(batch), 500):
             some = batch.slice(start, 500)
+            some = some.filter(pa.array([len(line.as_py().split()) < LONG_LINE for line in some["line"]], pa.bool_()))
+            if not len(some):
+                continue
             found = [deletion_variants(line.as_py()) for line in some["line"]]
             owners = np.repeat(np.arange(len(found)), [len(gaps) for _, gaps in found])
             yield pa.RecordBatch.from_arrays(
@@ -106,17 +125,102 @@ def within_one_edit(a: bytes, b: bytes) -> bool:
     return a[same + (len(a) == len(b)):] == b[same + 1:]
 
 
+def near_lines(a: bytes, b: bytes) -> bool:
+    """Whether at most ``most_edits`` changed, added or removed words turn one line into the other."""
+    if within_one_edit(a, b):
+        return True
+    a, b = sorted((a.split(), b.split()), key=len)
+    most, longer_by = most_edits(len(b)), len(b) - len(a)
+    if most == 1 or longer_by > most:
+        return False
+    # How many words of a are matched or edited at best, by how much further b is.
+    reached = {0: -1}
+    for edits in range(most + 1):
+        further = {}
+        for shift in range(-edits, edits + 1):
+            at = max(reached.get(shift, -1) + 1, reached.get(shift - 1, 0), reached.get(shift + 1, -1) + 1, -shift)
+            at = min(at, len(a), len(b) - shift)
+            while at < len(a) and at + shift < len(b) and a[at] == b[at + shift]:
+                at += 1
+            further[shift] = at
+        reached = further
+    return reached.get(longer_by) == len(a)
+
+
 @F.arrow_udf(T.BooleanType())
-def _within_one_edit(a: pa.Array, b: pa.Array) -> pa.Array:
-    return pa.array([within_one_edit(x.as_py(), y.as_py()) for x, y in zip(a, b)], pa.bool_())
+def _are_near(a: pa.Array, b: pa.Array) -> pa.Array:
+    return pa.array([near_lines(x.as_py(), y.as_py()) for x, y in zip(a, b)], pa.bool_())
+
+
+def shared_run(size):
+    """Neighbouring words that a line of ``size`` words has in common with any near line that is as long or longer.
+
+    A tenth of n words edited leaves 0.9 n words in at most n / 10 + 1 runs; the longest has at least their mean.
+    """
+    return -(-9 * size // (size + 10))
+
+
+def line_seeds(text: bytes | None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Seeds of a text's longer lines: hashes, their lines' hashes and sizes, and their places in the lines."""
+    lines = [words for words in map(bytes.split, (text or b"").split(b"\n")) if len(words) >= _SEEDED_LINE]
+    if not lines:
+        return tuple(np.zeros(0, np.int64) for _ in range(4))
+    sizes = np.fromiter(map(len, lines), np.int64, len(lines))
+    words = np.fromiter((xxhash.xxh64_intdigest(w, 0) for line in lines for w in line), np.uint64, sizes.sum())
+    count = len(words) - _SEED_WORDS + 1
+    grams = np.zeros(count, np.uint64)
+    for i in range(_SEED_WORDS):
+        grams = grams * np.uint64(_BASE) + words[i:count + i]
+    owner = np.repeat(np.arange(len(lines)), sizes)[:count]
+    at = np.arange(count) - (np.cumsum(sizes) - sizes)[owner]
+    choices = (shared_run(sizes) - _SEED_WORDS + 1)[owner]
+    least, chosen = grams.copy(), np.arange(count)
+    for i in range(1, choices.max()):
+        smaller = np.flatnonzero((choices[:count - i] > i) & (grams[i:] <= least[:count - i]))
+        least[smaller], chosen[smaller] = grams[smaller + i], smaller + i
+    # Only runs that end within their line.
+    chosen = np.unique(chosen[at + choices + _SEED_WORDS - 1 <= sizes[owner]])
+    hashes = np.fromiter((_digest(line, 0) for line in lines), np.int64, len(lines))
+    return grams[chosen].view(np.int64), hashes[owner[chosen]], sizes[owner[chosen]], at[chosen]
+
+
+def _seed_rows(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in tables:
+        for start in range(0, len(batch), 500):
+            found = zip(*(line_seeds(text.as_py()) for text in batch.slice(start, 500)["text"]))
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in found],
+                                             names=["seed", "hash", "size", "at"])
+
+
+def _seed_pairs(texts: DataFrame, first: DataFrame) -> DataFrame:
+    """``(place, keeper)``: longer lines that share a seed at about the same place, the later one first."""
+    seeds = texts.select(F.col("text").cast("binary").alias("text")).mapInArrow(
+        _seed_rows, "seed bigint, hash bigint, size bigint, at bigint")
+    # A seed may occur often in one line; its first and last place bound all of them.
+    each = seeds.repartition("seed").groupBy("seed", "hash", "size").agg(
+        F.min("at").alias("start"), F.max("at").alias("end"))
+    met = durable(each.withColumn("lines", F.count("*").over(Window.partitionBy("seed")))
+                  .where("lines > 1").drop("lines"))
+    other = met.select("seed", *[F.col(c).alias(f"other_{c}") for c in ("hash", "size", "start", "end")])
+    most = F.floor(F.greatest("size", "other_size") / 10)
+    pairs = met.join(other, "seed").where(
+        (F.col("hash") < F.col("other_hash")) & (F.abs(F.col("size") - F.col("other_size")) <= most)
+        & (F.col("start") <= F.col("other_end") + most) & (F.col("other_start") <= F.col("end") + most))
+    places = first.select("hash", "place")
+    others = first.select(F.col("hash").alias("other_hash"), F.col("place").alias("other_place"))
+    return durable(pairs.select("hash", "other_hash").distinct().join(places, "hash").join(others, "other_hash").select(
+        F.greatest("place", "other_place").alias("place"), F.least("place", "other_place").alias("keeper")))
 
 
 def _near_lines(texts: DataFrame, first: DataFrame) -> DataFrame:
     """``(place, keeper)``: lines whose near copy first occurs earlier. ``first`` has each line's first place."""
+    seeded = _seed_pairs(texts, first)
     halves = first.select("place", F.explode("halves").alias("half"))
     shared = halves.groupBy("half").agg(F.count("*").alias("lines")).where("lines > 1").select("half")
     # Stored, so that Spark knows its size: while it is small, the texts need no shuffle.
-    wanted = stored(halves.join(shared, "half", "left_semi").select("place").distinct()
+    wanted = stored(halves.join(shared, "half", "left_semi").select("place")
+                    .unionByName(seeded.select("place")).unionByName(seeded.select(F.col("keeper").alias("place")))
+                    .distinct()
                     .groupBy("place.key").agg(F.collect_list("place.line").alias("numbers")), "lines-to-compare")
     line = F.explode(F.transform("numbers", lambda n: F.struct(
         n.alias("number"), F.element_at("lines", n + 1).alias("text"))))
@@ -136,10 +240,10 @@ def _near_lines(texts: DataFrame, first: DataFrame) -> DataFrame:
     shorter = variants.where("gap >= 0").join(whole, "variant").select(
         F.greatest("place", "whole").alias("place"), F.least("place", "whole").alias("keeper"))
     pairs = (variants.join(changed, ["variant", "gap"]).select("place", "keeper").unionByName(shorter)
-             .where("keeper < place").distinct())
+             .where("keeper < place").unionByName(seeded).distinct())
     kept = lines.select(F.col("place").alias("keeper"), F.col("line").alias("kept_line"))
     return (pairs.join(lines, "place").join(kept, "keeper")
-            .where(_within_one_edit("line", "kept_line")).groupBy("place").agg(F.min("keeper").alias("keeper")))
+            .where(_are_near("line", "kept_line")).groupBy("place").agg(F.min("keeper").alias("keeper")))
 
 
 def repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -147,7 +251,8 @@ def repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
     Documents are ordered by id (null first), then text. A line is repeated
     if an equal line occurs earlier, in the same document or another, or if,
-    from five words on, a line within one word edit first occurs earlier.
+    from five words on, a line within one word edit first occurs earlier; from
+    twenty words on, one edit is allowed for every ten words of the longer line.
     White space between words does not count. Lines without words are never
     repeated. Rows equal in id and text count as one document.
     """

@@ -52,7 +52,7 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The numbers of every document's lines that occur earlier, up to one changed word."""
+    """The numbers of every document's lines that occur earlier, up to one changed word in ten."""
     return line_dedup.line_report(read_table(spark, folder, "documents"))
 
 

@@ -118,6 +118,34 @@ def test_one_edit(a, b, near):
     assert line_dedup.within_one_edit(a, b) == line_dedup.within_one_edit(b, a) == near
 
 
+def test_long_lines_may_differ_by_a_tenth_of_their_words(spark):
+    draw, lines = random.Random(8), []
+    for size in (17, 18, 19, 20, 21, 29, 30, 45, 80, 131, 400):
+        line = prose(size, size).split()
+        lines.append(line)
+        for edits in {1, 2, size // 10, size // 10 + 1}:
+            for _ in range(3):
+                other = line.copy()
+                for at in sorted(draw.sample(range(size), edits), reverse=True):
+                    other[at:at + 1] = draw.choice([[], ["new"], ["new", other[at]]])
+                lines.append(other)
+    lines += [["the"] * 300, ["the"] * 280, ["the"] * 200]
+
+    def edits(a: list[str], b: list[str]) -> int:
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            last, row[0] = row[0], i
+            for j, y in enumerate(b, 1):
+                last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+        return row[-1]
+
+    want = [n for n, line in enumerate(lines) if any(
+        abs(len(line) - len(s)) <= len(s) // 5 and edits(line, s) <= max(1, max(len(line), len(s)) // 10)
+        for s in lines[:n])]
+    rows = spark.createDataFrame([(n, " ".join(line)) for n, line in enumerate(lines)], "doc_id int, text string")
+    assert [r.doc_id for r in line_dedup.line_report(rows).orderBy("doc_id").collect() if r.removed] == want
+
+
 def test_quality_rules_reject_junk_and_keep_prose(spark, docs, nothing):
     junk = [" ".join(w + "###" for w in prose(i, 50).split()) for i in range(5)]
     shouting = [" ".join(w.upper() + "!!" for w in prose(i, 50).split()) for i in range(5)]
