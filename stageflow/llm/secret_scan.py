@@ -4,7 +4,7 @@ Passwords, tokens and keys with a clear form are always reported. A login name,
 an endpoint or a random-looking string alone proves nothing. Such weak
 candidates are reported only if they stand within ``SCOPE`` characters of a
 complementary part: a secret next to an identifier or an endpoint, or either of
-those next to a secret.
+those next to a secret. What counts is the gap between the two, however long they are.
 
 Everything is a DataFrame expression. Texts are scanned where they are read;
 only their keys and the found parts are shuffled.
@@ -81,14 +81,21 @@ def scan_secrets(docs: DataFrame, id_column: str = "doc_id", text_column: str =
         "start", F.col("end") - F.col("size"))
     least = F.element_at(F.array(*[F.lit(k[3]) for k in KINDS.values()]), F.col("kind") + 1)
     long_enough = placed.where((F.col("kind") < 0) | (F.col("value_size") >= F.when(F.col("kind") >= 0, least)))
-    near = Window.partitionBy("key").orderBy("start").rangeBetween(-SCOPE, SCOPE)
+    earlier = Window.partitionBy("key").orderBy("start")
+    later = Window.partitionBy("key").orderBy(F.desc("start"))
 
     def role(*roles: str) -> Column:
         return F.col("kind").isin([n for n, k in enumerate(KINDS.values()) if k[0] in roles])
 
+    def near(*roles: str) -> Column:
+        """Whether a part with one of the roles ends or starts within ``SCOPE`` characters."""
+        last_end = F.max(F.when(role(*roles), F.col("end"))).over(earlier)
+        next_start = F.min(F.when(role(*roles), F.col("start"))).over(later)
+        return F.coalesce(F.col("start") - last_end <= SCOPE, F.lit(False)) | F.coalesce(
+            next_start - F.col("end") <= SCOPE, F.lit(False))
+
     certain = F.col("kind").between(0, len(CERTAIN) - 1)
-    linked = F.when(role("secret"), F.max(role("identifier", "endpoint")).over(near)).otherwise(
-        F.max(role("secret")).over(near))
+    linked = F.when(role("secret"), near("identifier", "endpoint")).otherwise(near("secret"))
     span = F.struct("start", "kind", "end")
     spans = long_enough.withColumn("linked", linked).groupBy("doc_id", "key").agg(
         F.max(F.when(F.col("kind") < 0, F.col("rows"))).alias("rows"),

@@ -235,6 +235,16 @@ def test_secrets_and_their_complements(spark, nothing):
     assert secret_scan.scan_secrets(nothing).count() == 0
 
 
+def test_scope_is_the_gap_between_secret_and_complement(spark):
+    # Made-up credentials.
+    token, link, key = "token=" + "aB3." * 75, "https://db.example.test/?q=" + "x" * 300, "aB3d" * 10
+    texts = [f"{token}{' ' * 200}user=bob", f"{token}{' ' * 201}user=bob", f"{link} {key}", f"{key} {link}",
+             f"user=bob{' ' * 200}{token}", f"user=bob{' ' * 201}{token}"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = secret_scan.scan_secrets(rows).orderBy("doc_id").collect()
+    assert [len(r.spans) for r in found] == [2, 1, 2, 2, 2, 1]
+
+
 def test_nearest_vectors_equal_brute_force(spark):
     draw = np.random.default_rng(5)
     vectors = draw.normal(size=(300, 8)).tolist()
