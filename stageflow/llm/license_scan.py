@@ -4,7 +4,9 @@ Every pair of neighbouring words of a document is hashed and joined with the
 positions of that pair in the templates. Each hit votes for a diagonal: the
 place where the template would start. Neighbouring diagonals are merged, which
 allows for words added or left out, and a span counts if the votes cover
-enough of its template. Set phrases must stand in full on one diagonal.
+enough of its template. Words that tell licences apart are verified: they must
+stand in full on one diagonal, so none of them is changed and nothing stands
+between them. The same holds for all words of set phrases.
 """
 
 from __future__ import annotations
@@ -26,21 +28,26 @@ PHRASES = {
     "general public license": "gpl",
     "all rights reserved": "reserved",
 }
-# Customary sentences of licence notices; small changes are allowed. At most 63 words each.
+# Customary sentences of licence notices, at most 63 words each: label, and the words that name the licence,
+# its variant and its version. Those must stand as they are; small changes are allowed elsewhere.
 NOTICES = {
-    "licensed under the apache license version 2 0": "apache-2.0",
-    "released under the mit license": "mit",
+    "licensed under the apache license version 2 0": ("apache-2.0", "apache license version 2 0"),
+    "released under the mit license": ("mit", "mit license"),
     "permission is hereby granted free of charge to any person obtaining a copy of this software and "
-    "associated documentation files": "mit",
-    "redistribution and use in source and binary forms with or without modification are permitted": "bsd",
-    "this work is licensed under the gnu general public license version 3": "gpl-3.0",
-    "gnu lesser general public license": "lgpl",
-    "gnu affero general public license": "agpl",
-    "licensed under cc by nc 4 0": "cc-by-nc",
-    "licensed under cc by sa 4 0": "cc-by-sa",
-    "licensed under a creative commons attribution 4 0 international license": "cc-by",
-    "subject to the terms of the mozilla public license v 2 0": "mpl-2.0",
-    "this is free and unencumbered software released into the public domain": "unlicense",
+    "associated documentation files": ("mit", "associated documentation files"),
+    "redistribution and use in source and binary forms with or without modification are permitted":
+        ("bsd", "redistribution and use in source"),
+    "this work is licensed under the gnu general public license version 3":
+        ("gpl-3.0", "gnu general public license version 3"),
+    "gnu lesser general public license": ("lgpl", "gnu lesser general public license"),
+    "gnu affero general public license": ("agpl", "gnu affero general public license"),
+    "licensed under cc by nc 4 0": ("cc-by-nc", "cc by nc 4 0"),
+    "licensed under cc by sa 4 0": ("cc-by-sa", "cc by sa 4 0"),
+    "licensed under a creative commons attribution 4 0 international license":
+        ("cc-by", "creative commons attribution 4 0 international license"),
+    "subject to the terms of the mozilla public license v 2 0": ("mpl-2.0", "mozilla public license v 2 0"),
+    "this is free and unencumbered software released into the public domain":
+        ("unlicense", "free and unencumbered software"),
 }
 # Share of a notice that must be found; short ones must be whole, as one word tells licences apart.
 COVERAGE = 0.8
@@ -87,14 +94,20 @@ def _scanned(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
 
 
 def _templates(spark) -> DataFrame:
-    """``(pair, template, label, exact, words, position)``: every pair of every template, a few hundred rows."""
+    """Every pair of every template with its position, a few hundred rows.
+
+    ``naming`` has a bit for each position whose pair belongs to the words that name the licence.
+    """
     rows = []
-    for number, (phrase, label) in enumerate([*PHRASES.items(), *NOTICES.items()]):
+    phrases = [(phrase, label, phrase) for phrase, label in PHRASES.items()]
+    for number, (phrase, label, name) in enumerate([*phrases, *((n, *kind) for n, kind in NOTICES.items())]):
         words = phrase.encode().split()
+        first = len(phrase[:phrase.index(name)].split())
+        naming = (1 << len(name.split()) - 1) - 1 << first
         for position, pair in enumerate(pair_hashes(words, {}).tolist()):
-            rows.append((pair, number, label, number < len(PHRASES), len(words), position))
+            rows.append((pair, number, label, number < len(PHRASES), len(words), naming, position))
     return spark.createDataFrame(rows, "pair bigint, template int, label string, exact boolean, "
-                                       "words int, position int")
+                                       "words int, naming bigint, position int")
 
 
 def scan_licenses(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -114,17 +127,18 @@ def scan_licenses(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     hits = pairs.join(F.broadcast(_templates(docs.sparkSession)), F.col("hash") == F.col("pair"), "left").where(
         "place = 0 or template is not null")
     one = F.lit(1).cast("bigint")
-    votes = hits.groupBy("doc_id", "key", "n_words", "template", "label", "exact", "words",
+    votes = hits.groupBy("doc_id", "key", "n_words", "template", "label", "exact", "words", "naming",
                          (F.col("place") - 1 - F.col("position")).alias("diagonal")).agg(
         F.count("*").alias("rows"), F.bit_or(F.call_function("shiftleft", one, F.col("position"))).alias("votes"))
     near = Window.partitionBy("key", "template").orderBy("diagonal").rangeBetween(0, DRIFT)
-    merged = votes.withColumn("votes", F.when(F.col("exact"), F.col("votes")).otherwise(
+    named = F.max(F.col("votes").bitwiseAND(F.col("naming")) == F.col("naming")).over(near)
+    merged = votes.withColumn("named", named).withColumn("votes", F.when(F.col("exact"), F.col("votes")).otherwise(
         F.bit_or("votes").over(near)))
     # A vote covers two words: its own position and the next.
     covered = F.bit_count(F.col("votes").bitwiseOR(F.shiftleft("votes", 1))) / F.col("words")
     spans = merged.withColumn("covered", covered).where(
-        F.col("template").isNull() | (F.col("covered") >= F.when(
-            F.col("exact") | (F.col("words") < SHORT_NOTICE), 1.0).otherwise(COVERAGE)))
+        F.col("template").isNull() | (F.col("named") & (F.col("covered") >= F.when(
+            F.col("exact") | (F.col("words") < SHORT_NOTICE), 1.0).otherwise(COVERAGE))))
     base = F.when(F.col("exact"), F.col("diagonal")).cast("bigint")
     found = spans.groupBy("doc_id", "key", "n_words").agg(
         F.max(F.when(F.col("template").isNull(), F.col("rows"))).alias("rows"),

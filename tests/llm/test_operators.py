@@ -224,6 +224,18 @@ def test_licences(spark, nothing):
     assert license_scan.scan_licenses(nothing).count() == 0
 
 
+def test_words_that_name_a_licence_must_match(spark):
+    texts = {"This work is licensed under the GNU General Public License version 2": "gpl",
+             "This work is licensed under the GNU General Public License version 3": "gpl,gpl-3.0",
+             "This work is now licensed under the GNU General Public License, version 3": "gpl,gpl-3.0",
+             "licensed under a Creative Commons Attribution NonCommercial 4.0 International License": "",
+             "licensed under a Creative Commons Attribution 4.0 International License": "cc-by",
+             "licensed under CC BY-NC-SA 4.0": "cc-by"}
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = license_scan.scan_licenses(rows).orderBy("doc_id").collect()
+    assert [r.labels for r in found] == list(texts.values())
+
+
 def test_secrets_and_their_complements(spark, nothing):
     weak = "https://db.example.test/x"
     texts = ["token=abc token=token:abcdefgh12", f"😀 Password: 'hunter2222' {weak}", weak, None, "AKIA" + "B2" * 8]
