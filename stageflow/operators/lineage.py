@@ -115,11 +115,13 @@ def viewer_sample(fraction: float, seed: int = 0, column: str = "smba_id") -> Co
     return unit < F.lit(float(fraction))
 
 
-def eligible_sessions(raw: DataFrame, req: FlowRequest, confidence: bool = True) -> DataFrame:
+def eligible_sessions(raw: DataFrame, req: FlowRequest, confidence: bool = True,
+                      keep: Sequence[str] = ()) -> DataFrame:
     """Raw sessions that enter the report, with their stage 1 and 2 labels.
 
     Keeps rows of the requested month and title that are longer than 30
-    seconds and pass the confidence test; projects only what the joins need.
+    seconds and pass the confidence test; projects only what the joins need,
+    and the columns named in ``keep``.
     """
     df = raw.where(req.cut() & longer_than())
     if confidence:
@@ -135,6 +137,7 @@ def eligible_sessions(raw: DataFrame, req: FlowRequest, confidence: bool = True)
         linear_stage_label("service", "content_type").alias("stage2"),
         "app_probability_score",
         "content_type",
+        *keep,
     )
 
 
@@ -184,49 +187,29 @@ def trace_stages(sessions: DataFrame, ds: Dataset, req: FlowRequest) -> DataFram
     )
 
 
-def _decision_key(df: DataFrame, prefix: str) -> DataFrame:
-    return df.select(
-        F.col("smba_id").alias(f"{prefix}_smba_id"),
-        F.col("start_month").alias(f"{prefix}_start_month"),
-        F.col("title_id").alias(f"{prefix}_title"),
-        F.col("season").alias(f"{prefix}_season"),
-        *[c for c in df.columns if c not in ("smba_id", "start_month", "title_id", "season")],
-    )
-
-
-def decision_evidence(ds: Dataset, req: FlowRequest) -> tuple[DataFrame, DataFrame]:
-    """Decision counts per decision key, and per decision key and service.
+def decision_evidence(ds: Dataset, req: FlowRequest) -> DataFrame:
+    """What the decision and candidate tables say, as one row per decision key.
 
-    Returns ``(totals, matches)``:
-
-    * totals: ``k_*`` key, ``n1_tot`` phase 1 rows and ``n2_tot`` phase 2 rows;
-    * matches: ``e_*`` key and ``e_service``, with ``n1_eq`` / ``n2_eq`` decision
-      rows naming that service, ``n_cand`` candidate rows for it and
-      ``has_usage`` when the viewer used that service in that month.
+    ``k_*`` is the key; ``n1_tot`` and ``n2_tot`` count its phase 1 and phase 2
+    rows. ``services`` holds, for each service named under the key, the rows
+    naming it: ``n1`` and ``n2`` decisions and ``n_cand`` candidates, and
+    ``has_usage`` when the viewer used that service in that month. The array is
+    as long as a viewer's title has competing services, so a final label is
+    looked up in place and each table is scanned and joined once.
     """
     cut = req.cut()
     dkey = ["smba_id", "start_month", "title_id", "season"]
-    specific = ds.table("title_update_specific").where(cut).select(
-        *dkey, "service", F.lit(1).alias("is1"), F.lit(0).alias("is2"), F.lit(0).alias("isc"))
-    generic = ds.table("title_update_generic").where(cut).select(
-        *dkey, "service", F.lit(0).alias("is1"), F.lit(1).alias("is2"), F.lit(0).alias("isc"))
-    candidates = ds.table("title_app_dist", optional=False).where(cut).select(
-        *dkey, "service", F.lit(0).alias("is1"), F.lit(0).alias("is2"), F.lit(1).alias("isc"))
+
+    def rows(table: str, *counts: int) -> DataFrame:
+        return ds.table(table, optional=False).where(cut).select(
+            *dkey, "service", *[F.lit(c).alias(n) for c, n in zip(counts, ("is1", "is2", "isc"))])
+
     per_service = (
-        specific.unionByName(generic).unionByName(candidates)
+        rows("title_update_specific", 1, 0, 0)
+        .unionByName(rows("title_update_generic", 0, 1, 0))
+        .unionByName(rows("title_app_dist", 0, 0, 1))
         .groupBy(*dkey, "service")
-        .agg(F.sum("is1").alias("n1_eq"), F.sum("is2").alias("n2_eq"),
-             F.sum("isc").alias("n_cand"))
-    )
-    # Keys with only candidate rows stay in (their decision totals are 0);
-    # reading all three counts keeps this aggregate's input identical to the
-    # one under ``matches``, so the decision tables are scanned and shuffled once.
-    totals = (
-        per_service.groupBy(*dkey)
-        .agg(F.sum("n1_eq").alias("n1_tot"), F.sum("n2_eq").alias("n2_tot"),
-             F.sum("n_cand").alias("_nc_tot"))
-        .where((F.col("n1_tot") > 0) | (F.col("n2_tot") > 0) | (F.col("_nc_tot") > 0))
-        .drop("_nc_tot")
+        .agg(F.sum("is1").alias("n1"), F.sum("is2").alias("n2"), F.sum("isc").alias("n_cand"))
     )
     usage = (
         ds.table("app_dist", optional=False).where(req.cut(with_title=False))
@@ -234,16 +217,34 @@ def decision_evidence(ds: Dataset, req: FlowRequest) -> tuple[DataFrame, DataFra
         .select("smba_id", "start_month", "service").distinct()
         .withColumn("has_usage", F.lit(True))
     )
-    # No null filter here: null services never equal a final service, and
-    # leaving the aggregate identical to the one under ``totals`` lets Spark
-    # compute it once and reuse the exchange.
-    matches = (
-        per_service
-        .join(usage, on=["smba_id", "start_month", "service"], how="left")
-        .withColumn("has_usage", F.coalesce(F.col("has_usage"), F.lit(False)))
-        .withColumnRenamed("service", "e_service")
+    return (
+        per_service.join(usage, on=["smba_id", "start_month", "service"], how="left")
+        .groupBy(*dkey)
+        .agg(F.sum("n1").alias("n1_tot"), F.sum("n2").alias("n2_tot"),
+             F.collect_list(F.struct(
+                 "service", "n1", "n2", "n_cand",
+                 F.coalesce("has_usage", F.lit(False)).alias("has_usage"))).alias("services"))
+        .select(F.col("smba_id").alias("k_smba_id"), F.col("start_month").alias("k_start_month"),
+                F.col("title_id").alias("k_title"), F.col("season").alias("k_season"),
+                "n1_tot", "n2_tot", "services")
+    )
+
+
+def attach_decisions(rows: DataFrame, ds: Dataset, req: FlowRequest) -> DataFrame:
+    """Left-join traced rows to the evidence of their stage 5 decision key.
+
+    Adds the columns of :func:`decision_evidence`, all null where the key has
+    no row, and ``match``, the entry of ``services`` for the final service.
+    """
+    evidence = ds.derived(("evidence", req), lambda: decision_evidence(ds, req))
+    on_key = (
+        (F.col("smba_id") == F.col("k_smba_id"))
+        & (F.col("start_month") == F.col("k_start_month"))
+        & (F.col("s5_title") == F.col("k_title"))
+        & F.col("s5_season").eqNullSafe(F.col("k_season"))
     )
-    return _decision_key(totals, "k"), _decision_key(matches, "e")
+    same_service = F.filter("services", lambda s: s["service"] == F.col("s5_service"))
+    return rows.join(evidence, on_key, "left").withColumn("match", F.get(same_service, F.lit(0)))
 
 
 def _phase_rows(a: Column, n1: Column, c: Column, n2: Column, t: Column,
@@ -277,7 +278,7 @@ def resolve_phases(traced: DataFrame, ds: Dataset, req: FlowRequest,
 
     Traced rows are first collapsed per carried columns, stage 5 decision key
     and final service (so a viewer's many sessions become a handful of rows),
-    then joined to the decision totals and matches. Returns ``carry`` plus
+    then joined to the evidence of their decision key. Returns ``carry`` plus
     ``assignment_phase``, ``rows`` (joined rows) and ``seconds`` (their summed
     duration); only phases with rows are emitted.
 
@@ -294,26 +295,14 @@ def resolve_phases(traced: DataFrame, ds: Dataset, req: FlowRequest,
     else:
         collapsed = traced.select(*group_cols, F.col("weight").alias("_w"),
                                   (F.col("weight") * F.col("duration")).alias("_s"))
-    totals, matches = ds.derived(("evidence", req), lambda: decision_evidence(ds, req))
-    k_cond = (
-        (F.col("smba_id") == F.col("k_smba_id"))
-        & (F.col("start_month") == F.col("k_start_month"))
-        & (F.col("s5_title") == F.col("k_title"))
-        & F.col("s5_season").eqNullSafe(F.col("k_season"))
-    )
-    e_cond = (
-        (F.col("smba_id") == F.col("e_smba_id"))
-        & (F.col("start_month") == F.col("e_start_month"))
-        & (F.col("s5_title") == F.col("e_title"))
-        & F.col("s5_season").eqNullSafe(F.col("e_season"))
-        & (F.col("s5_service") == F.col("e_service"))
-    )
-    zero = F.lit(0).cast("long")
-    joined = collapsed.join(totals, k_cond, "left").join(matches, e_cond, "left")
+    joined = attach_decisions(collapsed, ds, req)
+
+    def count(column: str) -> Column:
+        return F.coalesce(F.col(column), F.lit(0).cast("long"))
+
     phases = _phase_rows(
-        F.coalesce(F.col("n1_eq"), zero), F.coalesce(F.col("n1_tot"), zero),
-        F.coalesce(F.col("n2_eq"), zero), F.coalesce(F.col("n2_tot"), zero),
-        F.coalesce(F.col("n_cand"), zero), F.coalesce(F.col("has_usage"), F.lit(False)),
+        count("match.n1"), count("n1_tot"), count("match.n2"), count("n2_tot"),
+        count("match.n_cand"), F.coalesce(F.col("match.has_usage"), F.lit(False)),
     )
     return (
         joined.select(*carry, "_w", "_s", F.explode(phases).alias("_p"))

@@ -31,7 +31,7 @@ from stageflow.operators.lineage import (
     SESSION_KEY,
     STAGE_TABLES,
     FlowRequest,
-    decision_evidence,
+    attach_decisions,
     eligible_sessions,
     resolve_phases,
     trace_stages,
@@ -115,9 +115,17 @@ def filter_month(spark: SparkSession, location: str) -> DataFrame:
     return raw.where(in_month(parse_month(DEFAULT_MONTH)))
 
 
-def filter_title(spark: SparkSession, location: str, title_id: str = "") -> DataFrame:
-    """Raw sessions of one title; the empty title keeps every row, null titles included."""
-    return Dataset(spark, location).table("session_raw", optional=False).where(for_title(title_id))
+def filter_title(spark: SparkSession, location: str, title_id: str | None = None) -> DataFrame:
+    """Raw sessions of one title; the empty title keeps every row, null titles included.
+
+    By default the title with the most raw sessions is kept, the smallest id if several.
+    """
+    raw = Dataset(spark, location).table("session_raw", optional=False)
+    if title_id is None:
+        largest = (raw.where(F.col("title_id").isNotNull()).groupBy("title_id").count()
+                   .orderBy(F.desc("count"), "title_id").first())
+        title_id = largest["title_id"] if largest else ""
+    return raw.where(for_title(title_id))
 
 
 def filter_duration(spark: SparkSession, location: str) -> DataFrame:
@@ -172,48 +180,37 @@ def classify_phase(spark: SparkSession, location: str) -> DataFrame:
         F.sum("rows").alias("rows"))
 
 
-def _decision_step(spark: SparkSession, location: str, table: str, name: str) -> DataFrame:
-    """Joined rows per final label and the service of one decision table joined to it."""
+def _decision_step(spark: SparkSession, location: str, count: str, name: str) -> DataFrame:
+    """Joined rows per final label and each service that one kind of decision names."""
     ds, req, traced = _traced(spark, location)
-    dec = (
-        ds.table(table).where(req.cut())
-        .groupBy("smba_id", "start_month", "title_id", "season", "service")
-        .agg(F.count(F.lit(1)).alias("_n"))
+    named = F.filter("services", lambda s: s[count] > 0)
+    return (
+        attach_decisions(traced, ds, req)
+        .select("start_month", "stage5", "weight", F.explode_outer(named).alias("decision"))
+        .groupBy("start_month", "stage5", F.col("decision.service").alias(name))
+        .agg(F.sum(F.col("weight") * F.coalesce(F.col("decision")[count], F.lit(1))).alias("rows"))
     )
-    cond = ((traced["smba_id"] == dec["smba_id"]) & (traced["start_month"] == dec["start_month"])
-            & (traced["s5_title"] == dec["title_id"])
-            & traced["s5_season"].eqNullSafe(dec["season"]))
-    joined = traced.join(dec, cond, "left")
-    return joined.groupBy(traced["start_month"], F.col("stage5"),
-                          dec["service"].alias(name)).agg(
-        F.sum(F.col("weight") * F.coalesce(F.col("_n"), F.lit(1))).alias("rows"))
 
 
 def join_specific_decision(spark: SparkSession, location: str) -> DataFrame:
     """Stage 5 rows joined to phase 1 decisions on the decision key (season null-safe)."""
-    return _decision_step(spark, location, "title_update_specific", "specific_service")
+    return _decision_step(spark, location, "n1", "specific_service")
 
 
 def join_generic_decision(spark: SparkSession, location: str) -> DataFrame:
     """Stage 5 rows joined to phase 2 decisions on the decision key (season null-safe)."""
-    return _decision_step(spark, location, "title_update_generic", "generic_service")
+    return _decision_step(spark, location, "n2", "generic_service")
 
 
 def join_candidate_evidence(spark: SparkSession, location: str) -> DataFrame:
     """Stage 5 rows joined to candidates on the decision key and the final service,
     with the candidate's usage flag: joined rows per final label and flag."""
     ds, req, traced = _traced(spark, location)
-    _, matches = decision_evidence(ds, req)
-    cond = ((traced["smba_id"] == matches["e_smba_id"])
-            & (traced["start_month"] == matches["e_start_month"])
-            & (traced["s5_title"] == matches["e_title"])
-            & traced["s5_season"].eqNullSafe(matches["e_season"])
-            & (traced["s5_service"] == matches["e_service"]))
-    joined = traced.join(matches.where(F.col("n_cand") > 0), cond, "left")
-    flag = F.when(F.col("n_cand").isNull(), F.lit(None).cast("string")).when(
-        F.col("has_usage"), F.lit("phase2a")).otherwise(F.lit("phase2b"))
-    return joined.groupBy("start_month", "stage5", flag.alias("phase2_type")).agg(
-        F.sum(F.col("weight") * F.coalesce(F.col("n_cand"), F.lit(1))).alias("rows"))
+    found = F.col("match.n_cand") > 0
+    flag = F.when(found, F.when(F.col("match.has_usage"), F.lit("phase2a")).otherwise(F.lit("phase2b")))
+    return attach_decisions(traced, ds, req).groupBy(
+        "start_month", "stage5", flag.alias("phase2_type")).agg(
+        F.sum(F.col("weight") * F.when(found, F.col("match.n_cand")).otherwise(1)).alias("rows"))
 
 
 # ------------------------------------------------------------ aggregation
