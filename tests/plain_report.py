@@ -53,7 +53,7 @@ def _phase(service, specific, generic, candidate, used: bool) -> str:
 
 
 def joined_rows(tables: dict[str, list[dict]], month, title: str = "", confidence: float = 0.0) -> list[dict]:
-    """Every joined row of a request: five labels, the phase and the duration."""
+    """Every joined row of a request: five labels, the phase, the duration and the ``raw`` row behind it."""
     wanted = {name: [r for r in rows if r["start_month"] == month
                      and (not title or name == "app_dist" or r["title_id"] == title)]
               for name, rows in tables.items()}
@@ -87,7 +87,7 @@ def joined_rows(tables: dict[str, list[dict]], month, title: str = "", confidenc
                             "stage3": s3["service"] or "NULL" if s3["service"] != "" else "",
                             "stage4": s4["service"] or "NULL" if s4["service"] != "" else "",
                             "stage5": service if service is not None else "NULL",
-                            "assignment_phase": phase, "duration": raw["duration"]})
+                            "assignment_phase": phase, "duration": raw["duration"], "raw": raw})
     return result
 
 
