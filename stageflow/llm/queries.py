@@ -21,6 +21,7 @@ from stageflow.llm import (
     secret_scan,
     simhash,
     token_counts,
+    token_packing,
 )
 from stageflow.llm.common import read_table
 
@@ -68,8 +69,19 @@ def license_finds(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_totals(spark: SparkSession, folder: str, vocabulary_file: str | None = None) -> DataFrame:
     """Tokens of every document; the vocabulary defaults to ``word_bpe_49k.json`` in ``$TOKENIZER_DIR``."""
-    file = vocabulary_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return token_counts.count_tokens(read_table(spark, folder, "documents"), file, limit=2048)
+    return token_counts.count_tokens(read_table(spark, folder, "documents"), vocabulary_file or _vocabulary(), limit=2048)
+
+
+def _vocabulary() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
+def packed_tokens(spark: SparkSession, folder: str, vocabulary_file: str | None = None) -> DataFrame:
+    """The training sequence and place of every piece of every document's tokens, with the piece's checksum."""
+    pieces = token_packing.pack_tokens(read_table(spark, folder, "documents"), vocabulary_file or _vocabulary(),
+                                       end_token=2, length=4096)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id",
+                         "offset")
 
 
 def secret_finds(spark: SparkSession, folder: str) -> DataFrame:

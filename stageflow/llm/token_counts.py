@@ -30,7 +30,7 @@ class WordMerges:
         model = settings["model"]
         ids = model["vocab"]
         suffix = model["end_of_word_suffix"]
-        alphabet = _byte_characters()
+        alphabet = byte_characters()
         self.inner = np.array([ids[c] for c in alphabet], np.int64)
         self.final = np.array([ids[c + suffix] for c in alphabet], np.int64)
         pairs = [m if isinstance(m, list) else m.split(" ") for m in model["merges"]]
@@ -76,7 +76,7 @@ class WordMerges:
         return result
 
 
-def _byte_characters() -> list[str]:
+def byte_characters() -> list[str]:
     """The printable character that stands for each byte in byte-level vocabularies."""
     plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
     others = iter(range(256, 512))
