@@ -12,12 +12,20 @@ Longer lines may differ by more edits, and variants for several edits would be
 too many. But so few edits leave a run of at least ``shared_run`` words equal
 somewhere. Of every such run in a line, the five neighbouring words with the
 smallest hash are its seed. Equal runs have equal seeds wherever they stand, so
-lines are joined on seeds, which loses no pair either, and verified as a whole.
+near lines share a seed, which loses no pair either. Lines are gathered under the
+earliest line of each of their seeds: lines that share a seed share that line too,
+so the gathered rows grow with the lines and not with their pairs. Each group is
+then compared in order, and only repeated lines leave it.
+
+A line is compared with all earlier lines, whether or not these are repeated
+themselves. So the last of a chain of lines, each near the one before, goes even
+if it is not near the first.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +43,8 @@ LONG_LINE = 20
 # The fewest words of a line that is near one of LONG_LINE words.
 _SEEDED_LINE = LONG_LINE - LONG_LINE // 10
 _SEED_WORDS = 5
+# Lines of a group that a task compares at once; larger groups are compared block by block.
+_BLOCK = 2000
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 
@@ -160,11 +170,11 @@ def shared_run(size):
     return -(-9 * size // (size + 10))
 
 
-def line_seeds(text: bytes | None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Seeds of a text's longer lines: hashes, their lines' hashes and sizes, and their places in the lines."""
+def line_seeds(text: bytes | None) -> tuple[np.ndarray, np.ndarray]:
+    """Seeds of a text's longer lines, and the hash of the line that each is from."""
     lines = [words for words in map(bytes.split, (text or b"").split(b"\n")) if len(words) >= _SEEDED_LINE]
     if not lines:
-        return tuple(np.zeros(0, np.int64) for _ in range(4))
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
     sizes = np.fromiter(map(len, lines), np.int64, len(lines))
     words = np.fromiter((xxhash.xxh64_intdigest(w, 0) for line in lines for w in line), np.uint64, sizes.sum())
     count = len(words) - _SEED_WORDS + 1
@@ -181,7 +191,7 @@ def line_seeds(text: bytes | None) -> tuple[np.ndarray, np.ndarray, np.ndarray,
     # Only runs that end within their line.
     chosen = np.unique(chosen[at + choices + _SEED_WORDS - 1 <= sizes[owner]])
     hashes = np.fromiter((_digest(line, 0) for line in lines), np.int64, len(lines))
-    return grams[chosen].view(np.int64), hashes[owner[chosen]], sizes[owner[chosen]], at[chosen]
+    return grams[chosen].view(np.int64), hashes[owner[chosen]]
 
 
 def _seed_rows(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -189,46 +199,71 @@ def _seed_rows(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for start in range(0, len(batch), 500):
             found = zip(*(line_seeds(text.as_py()) for text in batch.slice(start, 500)["text"]))
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in found],
-                                             names=["seed", "hash", "size", "at"])
-
-
-def _seed_pairs(texts: DataFrame, first: DataFrame) -> DataFrame:
-    """``(place, keeper)``: longer lines that share a seed at about the same place, the later one first."""
-    seeds = texts.select(F.col("text").cast("binary").alias("text")).mapInArrow(
-        _seed_rows, "seed bigint, hash bigint, size bigint, at bigint")
-    # A seed may occur often in one line; its first and last place bound all of them.
-    each = seeds.repartition("seed").groupBy("seed", "hash", "size").agg(
-        F.min("at").alias("start"), F.max("at").alias("end"))
-    met = durable(each.withColumn("lines", F.count("*").over(Window.partitionBy("seed")))
-                  .where("lines > 1").drop("lines"))
-    other = met.select("seed", *[F.col(c).alias(f"other_{c}") for c in ("hash", "size", "start", "end")])
-    most = F.floor(F.greatest("size", "other_size") / 10)
-    pairs = met.join(other, "seed").where(
-        (F.col("hash") < F.col("other_hash")) & (F.abs(F.col("size") - F.col("other_size")) <= most)
-        & (F.col("start") <= F.col("other_end") + most) & (F.col("other_start") <= F.col("end") + most))
-    places = first.select("hash", "place")
-    others = first.select(F.col("hash").alias("other_hash"), F.col("place").alias("other_place"))
-    return durable(pairs.select("hash", "other_hash").distinct().join(places, "hash").join(others, "other_hash").select(
-        F.greatest("place", "other_place").alias("place"), F.least("place", "other_place").alias("keeper")))
+                                             names=["seed", "hash"])
+
+
+def _seed_groups(texts: DataFrame, first: DataFrame) -> DataFrame:
+    """``(leader, hash, place)``: longer lines under the earliest line of each of their shared seeds, that line included."""
+    seeds = texts.select(F.col("text").cast("binary").alias("text")).mapInArrow(_seed_rows, "seed bigint, hash bigint")
+    seed = Window.partitionBy("seed")
+    shared = seeds.select("seed", "hash", F.min("hash").over(seed).alias("least"), F.max("hash").over(seed).alias("most")
+                          ).where("least != most").select("seed", "hash").distinct()
+    placed = shared.join(first.select("hash", "place"), "hash")
+    return stored(placed.withColumn("leader", F.min(F.struct("place", "hash")).over(seed)["hash"])
+                  .select("leader", "hash", "place").distinct(), "line-groups")
+
+
+def _repeated_in_group(lines: Iterator[dict]) -> Iterator[int]:
+    """Hashes of lines that are near an earlier one. A later block is compared with an earlier one only, not with itself."""
+    earlier: list[tuple[bytes, set[bytes]]] = []
+    for row in lines:
+        line, words = row["line"], set(row["line"].split())
+        most = most_edits(len(line.split()) * 10 // 9 + 1)
+        if row["block"] == row["high"] and any(
+                # An edit takes away one different word at most.
+                len(words) - (same := len(words & others)) <= most and len(others) - same <= most
+                and near_lines(line, other) for other, others in earlier):
+            yield row["hash"]
+        if row["block"] == row["low"]:
+            earlier.append((line, words))
+
+
+def _repeated_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    rows = (row for batch in batches for start in range(0, len(batch), 500) for row in batch.slice(start, 500).to_pylist())
+    for _, lines in groupby(rows, key=lambda row: (row["leader"], row["low"], row["high"])):
+        if found := list(_repeated_in_group(lines)):
+            yield pa.RecordBatch.from_arrays([pa.array(found, pa.int64())], names=["hash"])
+
+
+def _repeated_long_lines(groups: DataFrame, lines: DataFrame) -> DataFrame:
+    """``(hash)`` of the grouped lines that are near an earlier one."""
+    leader = Window.partitionBy("leader")
+    blocks = (groups.withColumn("block", F.floor((F.row_number().over(leader.orderBy("place")) - 1) / _BLOCK))
+              .withColumn("last", F.max("block").over(leader)))
+    dealt = blocks.select("*", F.explode(F.sequence(F.lit(0).cast("bigint"), "last")).alias("other")).select(
+        "leader", "hash", "place", "block", F.least("block", "other").alias("low"),
+        F.greatest("block", "other").alias("high"))
+    group = ["leader", "low", "high"]
+    return (dealt.join(lines, "place").repartition(*group).sortWithinPartitions(*group, "place")
+            .select(*group, "block", "hash", "line").mapInArrow(_repeated_rows, "hash bigint").distinct())
 
 
 def _near_lines(texts: DataFrame, first: DataFrame) -> DataFrame:
-    """``(place, keeper)``: lines whose near copy first occurs earlier. ``first`` has each line's first place."""
-    seeded = _seed_pairs(texts, first)
+    """``(place)`` of lines whose near copy first occurs earlier. ``first`` has each line's first place."""
+    seeded = _seed_groups(texts, first)
     halves = first.select("place", F.explode("halves").alias("half"))
     shared = halves.groupBy("half").agg(F.count("*").alias("lines")).where("lines > 1").select("half")
     # Stored, so that Spark knows its size: while it is small, the texts need no shuffle.
     wanted = stored(halves.join(shared, "half", "left_semi").select("place")
-                    .unionByName(seeded.select("place")).unionByName(seeded.select(F.col("keeper").alias("place")))
-                    .distinct()
+                    .unionByName(seeded.select("place")).distinct()
                     .groupBy("place.key").agg(F.collect_list("place.line").alias("numbers")), "lines-to-compare")
     line = F.explode(F.transform("numbers", lambda n: F.struct(
         n.alias("number"), F.element_at("lines", n + 1).alias("text"))))
-    lines = durable(one_row_per(
+    lines = stored(one_row_per(
         texts.join(wanted, "key").select("key", "numbers", F.split("text", "\n", -1).alias("lines"))
         .select("key", line.alias("line"))
         .select(F.struct("key", F.col("line.number").alias("line")).alias("place"),
-                F.col("line.text").cast("binary").alias("line")), "place"))
+                F.col("line.text").cast("binary").alias("line")), "place"), "compared-lines")
     schema = f"variant bigint, gap int, place {dict(lines.dtypes)['place']}"
     every = lines.repartition(F.col("place")).mapInArrow(_variant_rows, schema)
     met = every.groupBy("variant").agg(F.count("*").alias("lines")).where("lines > 1").select("variant")
@@ -240,10 +275,11 @@ def _near_lines(texts: DataFrame, first: DataFrame) -> DataFrame:
     shorter = variants.where("gap >= 0").join(whole, "variant").select(
         F.greatest("place", "whole").alias("place"), F.least("place", "whole").alias("keeper"))
     pairs = (variants.join(changed, ["variant", "gap"]).select("place", "keeper").unionByName(shorter)
-             .where("keeper < place").unionByName(seeded).distinct())
+             .where("keeper < place").distinct())
     kept = lines.select(F.col("place").alias("keeper"), F.col("line").alias("kept_line"))
-    return (pairs.join(lines, "place").join(kept, "keeper")
-            .where(_are_near("line", "kept_line")).groupBy("place").agg(F.min("keeper").alias("keeper")))
+    short = pairs.join(lines, "place").join(kept, "keeper").where(_are_near("line", "kept_line")).select("place")
+    long = _repeated_long_lines(seeded, lines).join(first.select("hash", "place"), "hash").select("place")
+    return short.unionByName(long).distinct()
 
 
 def repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -254,7 +290,7 @@ def repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str
     from five words on, a line within one word edit first occurs earlier; from
     twenty words on, one edit is allowed for every ten words of the longer line.
     White space between words does not count. Lines without words are never
-    repeated. Rows equal in id and text count as one document.
+    repeated, null texts have no lines. Rows equal in id and text count as one document.
     """
     texts = docs.select(row_key(id_column, text_column).alias("key"), F.col(text_column).alias("text"))
     found = texts.select("key", F.explode(_line_prints(F.col("text").cast("binary"))).alias("found"))

@@ -101,7 +101,7 @@ def test_repeated_lines_equal_brute_force(docs, nothing):
             if words and any(words == s or len(words) >= 5 and len(s) >= 5 and line_dedup.within_one_edit(
                     line, b" ".join(s)) for s in seen):
                 want.append((number, n))
-            elif words:
+            if words:
                 seen.append(words)
     # The first document occurs twice and is reported twice.
     assert sorted(set(got)) == want
@@ -111,6 +111,16 @@ def test_repeated_lines_equal_brute_force(docs, nothing):
     assert line_dedup.drop_repeated_lines(nothing).count() == 0
 
 
+@pytest.mark.parametrize("size", [8, 40])
+def test_the_last_line_of_a_chain_is_repeated(spark, size, monkeypatch):
+    monkeypatch.setattr(line_dedup, "_BLOCK", 2)
+    first, step = prose(size, size).split(), max(1, size // 10)
+    chain = [["new"] * n * step + first[n * step:] for n in range(6)] + [prose(99, size).split()]
+    rows = spark.createDataFrame([(n, " ".join(line)) for n, line in enumerate(chain)], "doc_id int, text string")
+    found = line_dedup.line_report(rows).where("size(removed) > 0").collect()
+    assert sorted(r.doc_id for r in found) == [1, 2, 3, 4, 5]
+
+
 @pytest.mark.parametrize("a, b, near", [
     (b"a b c", b"a x c", True), (b"a b c", b"a c", True), (b"a b c", b"b c", True), (b"a b", b"a b", True),
     (b"a b c", b"c b a", False), (b"a b c d", b"a b", False), (b"a b c", b"a b c d", True)])
