@@ -13,7 +13,7 @@ remains unfilled is split into powers of two, which need no padding.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +21,7 @@ import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 from tokenizers import Tokenizer
 
 from stageflow.llm.token_counts import byte_characters
@@ -30,44 +31,51 @@ GROUP_TOKENS = 1 << 22
 # Shorter gaps are padded rather than filled with a scrap of a document.
 SMALLEST_PIECE = 64
 # Words whose ids a task remembers; beyond, it starts afresh. Results do not depend on it.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 700_000
 
 
-class TokenIds(dict):
-    """Ids of text between white space, as little-endian 32-bit numbers, worked out when first met.
+class TokenIds:
+    """Ids of texts, as little-endian 32-bit numbers.
 
     White space never becomes part of a token of the vocabulary, so a text's ids
-    are those of its parts.
+    are those of its parts between white space. Each part is worked out when first
+    met and then looked up.
     """
 
     def __init__(self, vocabulary: str):
-        super().__init__()
         self.library = Tokenizer.from_str(vocabulary)
-        self.special = [str(t).encode() for t in (a.content for a in self.library.get_added_tokens_decoder().values())]
+        self.special = [t.content.encode() for t in self.library.get_added_tokens_decoder().values()]
         self.normalizer, self.model = self.library.normalizer, self.library.model
         self.split = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
         self.characters = dict(enumerate(byte_characters()))
+        self.codes = [n.to_bytes(4, "little") for n in range(self.library.get_vocab_size())]
+        self.parts: dict[bytes, bytes] = {}
         self.words: dict[str, bytes] = {}
 
-    def __missing__(self, part: bytes) -> bytes:
-        if any(s in part for s in self.special):
-            found = np.array(self.library.encode(part.decode(), add_special_tokens=False).ids, "<u4").tobytes()
-        else:
-            found = b"".join(map(self._word, self.split.findall(self.normalizer.normalize_str(part.decode()))))
-        self[part] = found
-        return found
+    @staticmethod
+    def _lower(text: bytes) -> bytes:
+        """A-Z in lower case, as the vocabulary has it, so that fewer parts differ; special tokens must stay as written."""
+        return text if b"<|" in text else text.lower()
+
+    def _part(self, part: bytes) -> bytes:
+        if b"<" in part and any(s in part for s in self.special):
+            return b"".join(map(self.codes.__getitem__, self.library.encode(part.decode(), add_special_tokens=False).ids))
+        text = part.lower().decode() if part.isascii() else self.normalizer.normalize_str(part.decode())
+        return b"".join([self.words.get(w) or self._word(w) for w in self.split.findall(text)])
 
     def _word(self, word: str) -> bytes:
-        if word not in self.words:
-            symbols = word.encode().decode("latin-1").translate(self.characters)
-            self.words[word] = np.array([t.id for t in self.model.tokenize(symbols)], "<u4").tobytes()
-        return self.words[word]
+        symbols = word if word.isalpha() and word.isascii() else word.encode().decode("latin-1").translate(self.characters)
+        found = self.words[word] = b"".join([self.codes[t.id] for t in self.model.tokenize(symbols)])
+        return found
 
-    def of(self, text: str | None) -> bytes:
-        if len(self) > REMEMBERED_WORDS:
-            self.clear()
-            self.words.clear()
-        return b"".join(map(self.__getitem__, (text or "").encode().split()))
+    def of(self, texts: Iterable[str | None]) -> list[bytes]:
+        for known in (self.parts, self.words):
+            if len(known) > REMEMBERED_WORDS:
+                known.clear()
+        split = [self._lower((text or "").encode()).split() for text in texts]
+        for part in set().union(*split).difference(self.parts):
+            self.parts[part] = self._part(part)
+        return [b"".join(map(self.parts.__getitem__, parts)) for parts in split]
 
 
 class Tournament:
@@ -201,18 +209,20 @@ def pack_tokens(docs: DataFrame, vocabulary_file: str, end_token: int, length: i
         sequence = TaskContext.get().partitionId() << 32
         ids, tokens, held = [], [], 0
         for batch in batches:
-            for place in range(len(batch)):
-                found = np.frombuffer(words.of(batch["text"][place].as_py()) + end, "<u4")
-                ids.append(batch["doc_id"][place].as_py())
-                tokens.append(found)
-                held += len(found)
-                if held >= GROUP_TOKENS:
-                    packed, sequence = _packed(pa.array(ids, batch.schema.field("doc_id").type), tokens, length, sequence)
-                    yield packed
-                    ids, tokens, held = [], [], 0
+            for start in range(0, len(batch), 256):
+                rows = batch.slice(start, 256)
+                for document, found in zip(rows["doc_id"].to_pylist(), words.of(rows["text"].to_pylist())):
+                    ids.append(document)
+                    tokens.append(np.frombuffer(found + end, "<u4"))
+                    held += len(tokens[-1])
+                    if held >= GROUP_TOKENS:
+                        packed, sequence = _packed(pa.array(ids, kind), tokens, length, sequence)
+                        yield packed
+                        ids, tokens, held = [], [], 0
         if tokens:
-            yield _packed(pa.array(ids, batch.schema.field("doc_id").type), tokens, length, sequence)[0]
+            yield _packed(pa.array(ids, kind), tokens, length, sequence)[0]
 
+    kind = to_arrow_type(docs.schema[id_column].dataType)
     dealt = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"),
                         F.xxhash64(id_column, text_column).alias("dealt"))
     return (dealt.repartition("dealt").sortWithinPartitions("dealt", "doc_id").select("doc_id", "text")

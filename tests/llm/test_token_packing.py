@@ -25,8 +25,8 @@ def test_ids_equal_the_library():
              for _ in range(4000)]
     texts += ["x<|endoftext|>y <|STARTOFTEXT|>", "a" * 999, *[t or "" for t in TEXTS]]
     library = Tokenizer.from_file(FILE)
-    for text, encoded in zip(texts, library.encode_batch(texts, add_special_tokens=False)):
-        assert np.frombuffer(found.of(text), "<u4").tolist() == encoded.ids
+    for ids, encoded in zip(found.of(texts), library.encode_batch(texts, add_special_tokens=False)):
+        assert np.frombuffer(ids, "<u4").tolist() == encoded.ids
 
 
 def test_first_fit_finds_the_first_sequence_with_room():
