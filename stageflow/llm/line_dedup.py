@@ -24,8 +24,9 @@ if it is not near the first.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import chain, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -213,25 +214,28 @@ def _seed_groups(texts: DataFrame, first: DataFrame) -> DataFrame:
                   .select("leader", "hash", "place").distinct(), "line-groups")
 
 
-def _repeated_in_group(lines: Iterator[dict]) -> Iterator[int]:
+def _repeated_in_group(rows: list[dict]) -> Iterator[int]:
     """Hashes of lines that are near an earlier one. A later block is compared with an earlier one only, not with itself."""
-    earlier: list[tuple[bytes, set[bytes]]] = []
-    for row in lines:
-        line, words = row["line"], set(row["line"].split())
+    words = [set(row["line"].split()) for row in rows]
+    # A line's words that others have too, as bits of one number, so that two lines are compared in one step.
+    bits = {w: 1 << i for i, w in enumerate(w for w, n in Counter(chain.from_iterable(words)).items() if n > 1)}
+    earlier: list[tuple[int, int, bytes]] = []
+    for row, own in zip(rows, words):
+        line, size, mask = row["line"], len(own), sum(map(bits.get, own & bits.keys()))
         most = most_edits(len(line.split()) * 10 // 9 + 1)
+        # An edit takes away one different word at most.
         if row["block"] == row["high"] and any(
-                # An edit takes away one different word at most.
-                len(words) - (same := len(words & others)) <= most and len(others) - same <= most
-                and near_lines(line, other) for other, others in earlier):
+                max(size, others) - (mask & other).bit_count() <= most and near_lines(line, text)
+                for others, other, text in earlier):
             yield row["hash"]
         if row["block"] == row["low"]:
-            earlier.append((line, words))
+            earlier.append((size, mask, line))
 
 
 def _repeated_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows = (row for batch in batches for start in range(0, len(batch), 500) for row in batch.slice(start, 500).to_pylist())
     for _, lines in groupby(rows, key=lambda row: (row["leader"], row["low"], row["high"])):
-        if found := list(_repeated_in_group(lines)):
+        if found := list(_repeated_in_group(list(lines))):
             yield pa.RecordBatch.from_arrays([pa.array(found, pa.int64())], names=["hash"])
 
 
