@@ -60,7 +60,9 @@ class TokenIds:
     def _part(self, part: bytes) -> bytes:
         if b"<" in part and any(s in part for s in self.special):
             return b"".join(map(self.codes.__getitem__, self.library.encode(part.decode(), add_special_tokens=False).ids))
-        text = part.lower().decode() if part.isascii() else self.normalizer.normalize_str(part.decode())
+        text = part.decode()
+        # Below the combining marks the vocabulary's normal form is just the text in lower case.
+        text = text.lower() if max(text) < "\u0300" else self.normalizer.normalize_str(text)
         return b"".join([self.words.get(w) or self._word(w) for w in self.split.findall(text)])
 
     def _word(self, word: str) -> bytes:
@@ -68,11 +70,11 @@ class TokenIds:
         found = self.words[word] = b"".join([self.codes[t.id] for t in self.model.tokenize(symbols)])
         return found
 
-    def of(self, texts: Iterable[str | None]) -> list[bytes]:
+    def of(self, texts: Iterable[bytes | None]) -> list[bytes]:
         for known in (self.parts, self.words):
             if len(known) > REMEMBERED_WORDS:
                 known.clear()
-        split = [self._lower((text or "").encode()).split() for text in texts]
+        split = [self._lower(text or b"").split() for text in texts]
         for part in set().union(*split).difference(self.parts):
             self.parts[part] = self._part(part)
         return [b"".join(map(self.parts.__getitem__, parts)) for parts in split]
@@ -223,7 +225,7 @@ def pack_tokens(docs: DataFrame, vocabulary_file: str, end_token: int, length: i
             yield _packed(pa.array(ids, kind), tokens, length, sequence)[0]
 
     kind = to_arrow_type(docs.schema[id_column].dataType)
-    dealt = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"),
+    dealt = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).cast("binary").alias("text"),
                         F.xxhash64(id_column, text_column).alias("dealt"))
     return (dealt.repartition("dealt").sortWithinPartitions("dealt", "doc_id").select("doc_id", "text")
             .mapInArrow(pack_rows, f"doc_id {dict(dealt.dtypes)['doc_id']}, start bigint, length bigint, "

@@ -25,7 +25,7 @@ def test_ids_equal_the_library():
              for _ in range(4000)]
     texts += ["x<|endoftext|>y <|STARTOFTEXT|>", "a" * 999, *[t or "" for t in TEXTS]]
     library = Tokenizer.from_file(FILE)
-    for ids, encoded in zip(found.of(texts), library.encode_batch(texts, add_special_tokens=False)):
+    for ids, encoded in zip(found.of([t.encode() for t in texts]), library.encode_batch(texts, add_special_tokens=False)):
         assert np.frombuffer(ids, "<u4").tolist() == encoded.ids
 
 
