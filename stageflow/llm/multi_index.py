@@ -24,6 +24,8 @@ CELL_ENTRIES = 16
 MOST_CENTROIDS = 1024
 # Entries of one cell that a task compares at once; larger cells are dealt into blocks.
 BLOCK = 20_000
+# More than two ways of summing a cosine in double precision can differ.
+ROUNDING = 1e-9
 
 
 def unit_rows(vectors: np.ndarray) -> np.ndarray:
@@ -80,17 +82,25 @@ def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 
 def _compare(queries: pa.Table, entries: pa.Table, keep: int) -> pa.Table:
-    """For every query of a cell's block, the block's ``keep`` nearest entries with their exact cosines."""
+    """For every query of a cell's block, the block's ``keep`` nearest entries with their exact cosines.
+
+    Of entries with equal cosines those with the smallest ids are kept.
+    """
     asked, points = unit_rows(_matrix(queries["vector"])), unit_rows(_matrix(entries["vector"]))
     keep = min(keep, len(points))
+    least_ids = np.array([ids[0] for ids in entries["ids"].to_pylist()], np.int64)
     query_ids, places, scores = [], [], []
     for start in range(0, len(asked) if keep else 0, 256):
-        some = asked[start:start + 256]
-        best = np.argpartition(-(some @ points.T), keep - 1, axis=1)[:, :keep]
-        query_ids.append(np.repeat(np.arange(start, start + len(some)), keep))
-        places.append(best.ravel())
-        # Summed in one fixed order, so equal vectors get equal scores wherever they are compared.
-        scores.append((np.repeat(some, keep, axis=0) * points[places[-1]]).sum(axis=1))
+        rough = asked[start:start + 256] @ points.T
+        enough = -np.partition(-rough, keep - 1, axis=1)[:, keep - 1]
+        for number, (row, bound) in enumerate(zip(rough, enough), start):
+            # The product's rounding depends on its neighbours, so near ties are weighed again in one fixed order.
+            near = np.flatnonzero(row >= bound - ROUNDING)
+            exact = (asked[number] * points[near]).sum(axis=1)
+            best = np.lexsort((least_ids[near], -exact))[:keep]
+            query_ids.append(np.full(keep, number))
+            places.append(near[best])
+            scores.append(exact[best])
     if not query_ids:
         return pa.table({"query": pa.array([], pa.int64()), "score": pa.array([], pa.float64()),
                          "ids": pa.array([], pa.list_(pa.int64()))})

@@ -283,6 +283,26 @@ def test_nearest_vectors_equal_brute_force(spark):
     assert multi_index.nearest_vectors(table.where("false")).count() == 0
 
 
+def test_equal_cosines_are_ranked_by_id(spark):
+    # Powers of two leave the direction, and so the cosine, exactly as it is.
+    rows = [(i, [3.0 * 2 ** (i % 9), 4.0 * 2 ** (i % 9)]) for i in range(60, 0, -1)]
+    table = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")
+    found = multi_index.nearest_vectors(table).orderBy("query_id", "rank").collect()
+    assert [(r.query_id, r.vec_id) for r in found] == [(50, n) for n in range(1, 6)]
+
+
+def test_recall_where_cells_are_left_out(spark):
+    draw = np.random.default_rng(7)
+    centres = draw.normal(size=(60, 16))
+    vectors = np.repeat(centres, 50, axis=0) + draw.normal(scale=0.3, size=(3000, 16))
+    table = spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id bigint, embedding array<double>")
+    found = {(r.query_id, r.vec_id) for r in multi_index.nearest_vectors(table, share=0.1, least=100).collect()}
+    unit = multi_index.unit_rows(vectors)
+    cosines = unit[::50] @ unit.T
+    want = {(50 * n, int(i)) for n, row in enumerate(cosines) for i in [j for j in np.argsort(-row)[:6] if j != 50 * n][:5]}
+    assert len(found) == 300 and len(found & want) >= 0.9 * len(want)
+
+
 def test_token_counts_equal_the_library(docs, nothing):
     from tokenizers import Tokenizer
 
