@@ -4,6 +4,9 @@ Unit vectors are cut into two halves and each half is quantised by centroids of
 its own, so a few centroids give a fine grid of cells. For a query the cells
 are visited in order of summed distance to both halves' centroids, found with a
 heap, until they hold enough entries. Those are ranked by their exact cosine.
+
+Neighbouring cells are stored together in blocks. A query is sent once to each
+block, with the list of cells it visits there, rather than once to every cell.
 """
 
 from __future__ import annotations
@@ -22,7 +25,7 @@ from stageflow.llm.common import durable
 SAMPLE = 20_000
 CELL_ENTRIES = 16
 MOST_CENTROIDS = 1024
-# Entries of one cell that a task compares at once; larger cells are dealt into blocks.
+# Entries that a task compares at once: those of neighbouring cells, or a part of a larger cell.
 BLOCK = 20_000
 # More than two ways of summing a cosine in double precision can differ.
 ROUNDING = 1e-9
@@ -82,23 +85,26 @@ def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 
 def _compare(queries: pa.Table, entries: pa.Table, keep: int) -> pa.Table:
-    """For every query of a cell's block, the block's ``keep`` nearest entries with their exact cosines.
+    """For every query of a block, the ``keep`` nearest entries in the cells it visits, with their exact cosines.
 
     Of entries with equal cosines those with the smallest ids are kept.
     """
     asked, points = unit_rows(_matrix(queries["vector"])), unit_rows(_matrix(entries["vector"]))
     keep = min(keep, len(points))
     least_ids = np.array([ids[0] for ids in entries["ids"].to_pylist()], np.int64)
+    cells = entries["cell"].to_numpy()
     query_ids, places, scores = [], [], []
     for start in range(0, len(asked) if keep else 0, 256):
         rough = asked[start:start + 256] @ points.T
-        enough = -np.partition(-rough, keep - 1, axis=1)[:, keep - 1]
-        for number, (row, bound) in enumerate(zip(rough, enough), start):
+        visited = queries["cells"].slice(start, 256).to_pylist()
+        for number, (row, own) in enumerate(zip(rough, visited), start):
+            row = np.where(np.isin(cells, own), row, -np.inf)
+            bound = -np.partition(-row, keep - 1)[keep - 1]
             # The product's rounding depends on its neighbours, so near ties are weighed again in one fixed order.
-            near = np.flatnonzero(row >= bound - ROUNDING)
+            near = np.flatnonzero((row >= bound - ROUNDING) & (row > -np.inf))
             exact = (asked[number] * points[near]).sum(axis=1)
             best = np.lexsort((least_ids[near], -exact))[:keep]
-            query_ids.append(np.full(keep, number))
+            query_ids.append(np.full(len(best), number))
             places.append(near[best])
             scores.append(exact[best])
     if not query_ids:
@@ -159,26 +165,36 @@ def nearest_vectors(table: DataFrame, query_every: int = 50, neighbours: int = 5
     for cell, size in indexed.groupBy("cell").count().collect():
         held[cell] = size
 
-    blocks_held = -(-held // BLOCK)
+    # Cells in order of their numbers fill one block after the other; a cell that alone exceeds one is dealt into parts.
+    block_of = (np.cumsum(held) - held) // BLOCK
+    parts = np.maximum(1, -(-np.bincount(block_of, held).astype(np.int64) // (2 * BLOCK)))
 
-    @F.arrow_udf("int")
-    def block_of(cells: pa.Array, hashes: pa.Array) -> pa.Array:
-        return pa.array(hashes.to_numpy() % blocks_held[cells.to_numpy()], pa.int32())
+    @F.arrow_udf("struct<block: int, part: int>")
+    def stored_in(cells: pa.Array, hashes: pa.Array) -> pa.Array:
+        blocks = block_of[cells.to_numpy()]
+        return pa.StructArray.from_arrays([pa.array(blocks, pa.int32()), pa.array(
+            hashes.to_numpy() % parts[blocks], pa.int32())], ["block", "part"])
 
-    @F.arrow_udf("array<struct<cell: int, block: int>>")
+    @F.arrow_udf("array<struct<block: int, part: int, cells: array<int>>>")
     def visited(vectors: pa.Array) -> pa.Array:
         points = unit_rows(_matrix(vectors))
         first, second = squared_distances(points[:, :half], left), squared_distances(points[:, half:], right)
-        return pa.array([[{"cell": c, "block": b} for c in cells_in_order(x, y, held, wanted)
-                          for b in range(int(blocks_held[c]))] for x, y in zip(first, second)],
-                        pa.list_(pa.struct([("cell", pa.int32()), ("block", pa.int32())])))
+        found = []
+        for x, y in zip(first, second):
+            cells = np.sort(cells_in_order(x, y, held, wanted))
+            starts = np.flatnonzero(np.diff(block_of[cells], prepend=-1))
+            found.append([{"block": int(block_of[own[0]]), "part": part, "cells": own}
+                          for own in np.split(cells, starts[1:]) for part in range(parts[block_of[own[0]]])])
+        return pa.array(found, pa.list_(pa.struct([("block", pa.int32()), ("part", pa.int32()),
+                                                   ("cells", pa.list_(pa.int32()))])))
 
     asked = usable.where(number % query_every == 0)
     searches = asked.groupBy("vector").agg(F.min("id").alias("query"))
     sent = searches.select("query", "vector", F.explode(visited("vector")).alias("to")).select(
         "query", "vector", "to.*")
-    blocks = indexed.withColumn("block", block_of("cell", F.xxhash64("vector")))
-    near = sent.groupBy("cell", "block").cogroup(blocks.groupBy("cell", "block")).applyInArrow(
+    blocks = indexed.withColumn("at", stored_in("cell", F.xxhash64("vector"))).select(
+        "vector", "ids", "cell", "at.*")
+    near = sent.groupBy("block", "part").cogroup(blocks.groupBy("block", "part")).applyInArrow(
         lambda q, e: _compare(q, e, neighbours + 1), "query bigint, score double, ids array<bigint>")
     best = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id")
     top = (near.select("query", "score", F.explode("ids").alias("vec_id"))
