@@ -1,12 +1,6 @@
 """Maintaining a standing every-month flow table: backfill, upsert and refresh.
 
-The target is a Parquet table partitioned by ``start_month``. A month's rows
-are always written into a hidden staging folder first (readers skip folders
-starting with ``_``) and published by renaming the staging folder to the
-month's partition folder, so a month becomes visible whole or not at all.
-A month that is replaced is renamed into ``_replaced/`` rather than deleted,
-which keeps earlier figures available for audits.
-
+Months are replaced whole and in one commit (see :mod:`stageflow.sources.month_table`).
 Because a month reads only its own rows of every input table, months can be
 computed, replaced and refreshed independently.
 """
@@ -14,65 +8,22 @@ computed, replaced and refreshed independently.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
-from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from stageflow.functions.filters import parse_month, timestamp_ntz
 from stageflow.operators.lineage import FlowRequest
-from stageflow.plans.flows import DEFAULT_MONTH, MONTH, PATH_COLUMNS, kept_paths, month_close
+from stageflow.plans.flows import DEFAULT_MONTH, MONTH, kept_paths, month_close
 from stageflow.sources.dataset import Dataset
-from stageflow.sources.schemas import DATE, PATHS_SCHEMA
-from stageflow.sources.sinks import (
-    fresh_location,
-    list_names,
-    path_exists,
-    rename,
-    touch,
-    write_table,
-)
-
-TABLE_SCHEMA = T.StructType(list(PATHS_SCHEMA.fields) + [T.StructField("start_month", DATE)])
-
-
-def _partition(target: str, month: dt.date) -> str:
-    return f"{target.rstrip('/')}/start_month={month.isoformat()}"
-
-
-def _mkdirs(spark: SparkSession, path: str) -> None:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(p)
+from stageflow.sources.month_table import read_months, read_version, replace_months
+from stageflow.sources.schemas import PATHS_SCHEMA
+from stageflow.sources.sinks import fresh_location
 
 
 def read_flow_table(spark: SparkSession, target: str) -> DataFrame:
-    """The published rows of a month-partitioned flow table."""
-    return spark.read.schema(TABLE_SCHEMA).parquet(target).select("start_month", *PATH_COLUMNS)
-
-
-def publish_months(spark: SparkSession, rows: DataFrame, target: str,
-                   months: Iterable[dt.date]) -> None:
-    """Replace the listed months of the target with ``rows`` (which hold only those months).
-
-    The rows are staged together; each month is then published by renames:
-    the old month folder moves to ``_replaced/``, the staged one into place.
-    A listed month without rows ends with no rows.
-    """
-    target = target.rstrip("/")
-    _mkdirs(spark, target)
-    token = uuid.uuid4().hex[:12]
-    staging = f"{target}/_staging-{token}"
-    write_table(rows.select(*PATH_COLUMNS, "start_month"), staging, partition_by=MONTH)
-    for month in months:
-        final = _partition(target, month)
-        staged = _partition(staging, month)
-        if path_exists(spark, final):
-            rename(spark, final, f"{target}/_replaced/start_month={month.isoformat()}-{token}")
-        if path_exists(spark, staged):
-            rename(spark, staged, final)
+    """The published rows of a standing flow table."""
+    return read_months(spark, target.rstrip("/"), PATHS_SCHEMA)
 
 
 def raw_months(ds: Dataset) -> list[dt.date]:
@@ -85,26 +36,23 @@ def backfill_flow_paths_resumable(spark: SparkSession, location: str,
                                   target: str | None = None) -> DataFrame:
     """Build the every-month flow table one month at a time, resumably.
 
-    A month is finished once it is recorded under ``_committed/``, which happens
-    after its partition is in place; it may hold no path. Started again after a stop, it skips
-    finished months and recomputes the unfinished one from scratch, so the
-    target ends with every month exactly once. Rerunning a finished backfill
-    changes nothing. Returns the target's rows.
+    A month is finished once it is committed; it may hold no path. Started
+    again after a stop, the job skips finished months and computes the
+    unfinished one from scratch, so the target ends with every month exactly
+    once. Rerunning a finished backfill changes nothing. Returns the target's rows.
     """
     target = (target or fresh_location(spark, "flow_paths_all_months")).rstrip("/")
     ds = Dataset(spark, location)
+    finished = committed_months(spark, target)
     for month in raw_months(ds):
-        marker = f"{target}/_committed/{month.isoformat()}"
-        if not path_exists(spark, marker):
-            rows = kept_paths(ds, FlowRequest(month=month), MONTH)
-            publish_months(spark, rows, target, [month])
-            touch(spark, marker)
+        if month.isoformat() not in finished:
+            replace_months(spark, kept_paths(ds, FlowRequest(month=month), MONTH), target, [month])
     return read_flow_table(spark, target)
 
 
 def committed_months(spark: SparkSession, target: str) -> list[str]:
-    """Months a backfill has recorded as finished."""
-    return sorted(list_names(spark, f"{target.rstrip('/')}/_committed"))
+    """Months that the table holds, those without paths included."""
+    return sorted(read_version(spark, target.rstrip("/"))["months"])
 
 
 def upsert_flow_paths_month(spark: SparkSession, location: str,
@@ -119,7 +67,7 @@ def upsert_flow_paths_month(spark: SparkSession, location: str,
     m = parse_month(month)
     target = (target or fresh_location(spark, "flow_paths_all_months")).rstrip("/")
     rows = kept_paths(Dataset(spark, location), FlowRequest(month=m), MONTH)
-    publish_months(spark, rows, target, [m])
+    replace_months(spark, rows, target, [m])
     return read_flow_table(spark, target)
 
 
@@ -130,8 +78,8 @@ def refresh_late_sessions(spark: SparkSession, location: str,
 
     Builds the table as it stood at ``cutoff`` (raw rows loaded by then, other
     tables in full), finds the months that received raw rows after it,
-    recomputes only those months from all rows in one job and replaces them,
-    and records them under ``_refreshed/``. Returns the table with
+    recomputes only those months from all rows in one job and replaces them in
+    one commit, which records them. Returns the table with
     ``refreshed`` marking rows of recomputed months. By default the cutoff is
     the close of the default report month.
     """
@@ -144,7 +92,7 @@ def refresh_late_sessions(spark: SparkSession, location: str,
     ds.require("session_raw", "loaded_at")
     months = raw_months(ds)
     before = kept_paths(ds, FlowRequest(loaded_by=cutoff), MONTH)
-    publish_months(spark, before, target, months)
+    replace_months(spark, before, target, months)
     late = (
         ds.table("session_raw").where(F.col("loaded_at") > timestamp_ntz(cutoff))
         .select("start_month").distinct().collect()
@@ -152,9 +100,7 @@ def refresh_late_sessions(spark: SparkSession, location: str,
     touched = sorted(r[0] for r in late if r[0] is not None)
     if touched:
         fresh = kept_paths(ds, FlowRequest(month=tuple(touched)), MONTH)
-        publish_months(spark, fresh, target, touched)
-        for month in touched:
-            touch(spark, f"{target}/_refreshed/{month.isoformat()}")
+        replace_months(spark, fresh, target, touched, refreshed=touched)
     return read_flow_table(spark, target).withColumn(
         "refreshed", F.col("start_month").isin([F.lit(m) for m in touched]) if touched
         else F.lit(False))

@@ -74,10 +74,12 @@ def rename(spark: SparkSession, src: str, dst: str) -> None:
         raise OSError(f"could not move {src} to {dst}")
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty marker file."""
+def write_file(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file; it must not exist yet."""
     fs, p = _fs(spark, path)
-    fs.create(p, True).close()
+    out = fs.create(p, False)
+    out.write(bytearray(text.encode()))
+    out.close()
 
 
 def list_names(spark: SparkSession, path: str) -> list[str]:

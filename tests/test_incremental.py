@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
 
 from stageflow.plans import flows, incremental
+from stageflow.sources import month_table
 
 
 @pytest.fixture(scope="module")
@@ -28,13 +30,46 @@ def test_backfill_resumes_after_a_stop(spark, sf, scratch, every_month):
     # A stopped run: two months were published, a third was being staged.
     incremental.upsert_flow_paths_month(spark, sf, "2025-03-01", target)
     incremental.upsert_flow_paths_month(spark, sf, "2025-04-01", target)
-    os.makedirs(os.path.join(target, "_staging-stopped", "start_month=2025-05-01"))
+    os.makedirs(os.path.join(target, "_data-stopped", "start_month=2025-05-01"))
     done = incremental.backfill_flow_paths_resumable(spark, sf, target)
     assert _rows(done) == every_month
     assert len(incremental.committed_months(spark, target)) == 6
     assert _rows(incremental.backfill_flow_paths_resumable(spark, sf, target)) == every_month
 
 
+class Stopped(Exception):
+    pass
+
+
+@pytest.mark.parametrize("step", ["write_table", "list_names", "write_file", "rename"])
+@pytest.mark.parametrize("done", [False, True])
+def test_a_stopped_replacement_shows_the_old_or_the_new_months(spark, scratch, monkeypatch, step, done):
+    months = [dt.date(2025, 1, 1), dt.date(2025, 2, 1), dt.date(2025, 3, 1)]
+
+    def rows(value: int, some: list[dt.date]):
+        return spark.createDataFrame([(m, value) for m in some for _ in range(3)], "start_month date, value int")
+
+    rows(0, months[:1]).write.partitionBy("start_month").parquet(f"{scratch}/t")
+    target, schema = f"{scratch}/t", rows(0, []).drop("start_month").schema
+    month_table.replace_months(spark, rows(1, months[1:]), target, months[1:])
+    original = getattr(month_table, step)
+
+    def stop(*args, **kw):
+        if done:
+            original(*args, **kw)
+        raise Stopped
+
+    monkeypatch.setattr(month_table, step, stop)
+    with pytest.raises(Stopped):
+        month_table.replace_months(spark, rows(2, months[:2]), target, months)
+    monkeypatch.undo()
+    found = sorted(map(tuple, month_table.read_months(spark, target, schema).collect()))
+    old = [(m, 0 if m == months[0] else 1) for m in months for _ in range(3)]
+    new = [(m, 2) for m in months[:2] for _ in range(3)]
+    assert found == (new if done and step == "rename" else old)
+    assert sorted(map(tuple, month_table.read_months(spark, target, schema, 1).collect())) == old
+
+
 def test_upsert_in_any_order_and_repeated(spark, sf, scratch, every_month):
     target = os.path.join(scratch, "table")
     months = ["2025-08-01", "2025-03-01", "2025-06-01", "2025-04-01", "2025-07-01", "2025-05-01"]
