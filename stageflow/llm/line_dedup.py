@@ -148,14 +148,17 @@ def near_lines(a: bytes, b: bytes) -> bool:
     reached = {0: -1}
     for edits in range(most + 1):
         further = {}
-        for shift in range(-edits, edits + 1):
+        # Further off, the edits left would not lead back to the lines' ends.
+        for shift in range(max(-edits, longer_by - most + edits), min(edits, longer_by + most - edits) + 1):
             at = max(reached.get(shift, -1) + 1, reached.get(shift - 1, 0), reached.get(shift + 1, -1) + 1, -shift)
             at = min(at, len(a), len(b) - shift)
             while at < len(a) and at + shift < len(b) and a[at] == b[at + shift]:
                 at += 1
             further[shift] = at
+        if further.get(longer_by) == len(a):
+            return True
         reached = further
-    return reached.get(longer_by) == len(a)
+    return False
 
 
 @F.arrow_udf(T.BooleanType())
