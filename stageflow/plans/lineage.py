@@ -148,7 +148,8 @@ def unknown_resolution_rate(spark: SparkSession, location: str) -> DataFrame:
     A month without such rows has a row of zeros.
     """
     unknown = F.col("stage4") == F.lit(UNKNOWN)
-    flows = _month_flows(spark, location, ["stage4", "stage5"]).withColumns({
+    months = Dataset(spark, location).table("session_raw").select("start_month").distinct()
+    flows = months.join(_month_flows(spark, location, ["stage4", "stage5"]), "start_month", "left").withColumns({
         "rows": F.when(unknown, F.col("rows")).otherwise(0),
         "seconds": F.when(unknown, F.col("seconds")).otherwise(0)})
     still = F.col("stage5") == F.lit(UNKNOWN)
