@@ -91,6 +91,12 @@ class Dataset:
                 self._raw[name] = self.spark.read.parquet(path)
         return self._raw[name]
 
+    def has_table(self, name: str) -> bool:
+        if self.location.startswith("catalog:"):
+            return self.spark.catalog.tableExists(f"{self.location[len('catalog:'):]}.{name}")
+        base = self.location.rstrip("/")
+        return any(_path_exists(self.spark, f"{base}/{leaf}") for leaf in (f"{name}.parquet", name))
+
     def found_types(self, name: str) -> dict[str, T.DataType]:
         """Column name to type, as the table itself declares them."""
         return {f.name: f.dataType for f in self._source(name).schema.fields}
