@@ -1,42 +1,43 @@
 """How well a language model that learnt from the corpus predicts each document.
 
-The model is prediction by partial matching over the bytes of words. A trie of
-byte contexts, up to five bytes back within the word, holds how often each byte
-followed. A byte that is new in a context escapes to the next shorter one, where
-the bytes that the longer context knows are excluded. The chance to escape is
-estimated from how many different bytes the context has seen (method C).
-
-Two levels stand above the bytes. The longest context of a word is the language
-of its document: frequencies are learnt per language, escape to those of all
-texts, and from there to the byte model. Which language a scored text is in is
-not given but summed over, so its own words decide.
-
-The model grows with the corpus, so it is never sent to every task. Texts are
-dealt into shards and each shard asks for its own distinct words only; the
-words in turn ask for their own contexts.
+The model is prediction by partial matching over bytes. A trie of byte contexts,
+up to five bytes back, holds how often each byte followed. Contexts run through
+the whole text, across words, so the order of words counts. A byte that is new in
+a context escapes to the next shorter one, where the bytes that the longer context
+knows are excluded. The chance to escape grows with the number of different bytes
+that the context has seen, and with what the shorter one expects of all others.
+Below the empty context all bytes are equal.
+
+Each word is predicted twice, by its bytes and by its frequency, and both count half.
+
+Every place of a text has one key, its byte with the five before it. The counts of
+shorter contexts are sums over longer ones, so only these keys are counted. The
+model grows with the corpus and is never sent to every task: texts are dealt into
+shards, and each shard asks for the keys and words that it holds.
 """
 
 from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stageflow.llm.common import durable
+from stageflow.llm.common import stored
 
 ORDER = 5
-SHARD_DOCUMENTS = 4096
-PART_WORDS = 100_000
-# The most frequent languages have frequencies of their own, all others share one class.
-LANGUAGES = 16
-# A text ends with this token. No word holds a line break or a space; a space marks where words begin and end.
+# How much a context trusts the next shorter one, in places seen for each different byte.
+SHORTER_WEIGHT = 6
+# Text that a task holds at once, and keys whose chances a task computes at once.
+SHARD_BYTES = 8 << 20
+GROUP_GRAMS = 200_000
+# A text ends with this token; no word holds a line break.
 END = b"\n"
-_ORDER_SHIFT = 48
 
 
 def text_tokens(text: bytes | None) -> list[bytes]:
@@ -44,190 +45,157 @@ def text_tokens(text: bytes | None) -> list[bytes]:
     return [*(text or b"").lower().split(), END]
 
 
-def word_grams(words: list[bytes]) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
-    """Each byte of each word (its end too) with its contexts: keys by order, context lengths, word numbers.
+def text_grams(texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
+    """The key of every byte of the texts' tokens, and each text's number of keys.
 
-    A key packs the order, the context and the byte; it is -1 where the word does not reach back so far.
+    Tokens are joined by one space, and a text starts as if spaces stood before it.
+    A key holds the byte in its lowest eight bits and the bytes before it above them.
     """
-    sizes = np.fromiter(map(len, words), np.int64, len(words)) + 1
-    codes = np.frombuffer(b" " + b" ".join(words) + b" ", np.uint8).astype(np.int64)
-    owner = np.repeat(np.arange(len(words)), sizes)
-    depth = np.arange(len(owner)) - np.repeat(np.cumsum(sizes) - sizes, sizes) + 1
-    packed, keys = codes[1:].copy(), []
-    for order in range(ORDER + 1):
-        if order:
-            packed[order - 1:] |= codes[:len(codes) - order] << (8 * order)
-        keys.append(np.where(depth >= order, packed | order << _ORDER_SHIFT, -1))
-    return keys, np.minimum(depth, ORDER), owner
-
-
-def longest_grams(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """The key with the longest context at each byte of the words, and the word numbers."""
-    keys, depth, owner = word_grams(words)
-    return np.choose(depth, keys), owner
-
-
-class Level:
-    """The trie's counts for contexts of one length, with what escaping from each context leads to."""
-
-    def __init__(self, order: int, keys: np.ndarray, counts: np.ndarray, shorter: Level | None):
-        by_key = np.argsort(keys)
-        self.keys, self.counts = keys[by_key], counts[by_key].astype(np.float64)
-        _, context = np.unique(self.keys >> 8, return_inverse=True)
-        known = self.counts > 0
-        self.total = np.bincount(context, self.counts)[context] if len(keys) else self.counts
-        self.kinds = np.bincount(context, known)[context] if len(keys) else self.counts
-        if shorter is None:
-            self.after_escape = 1 / np.maximum(256 - self.kinds, 1)
-        else:
-            at = np.searchsorted(shorter.keys, (self.keys & ((1 << 8 * order) - 1)) | order - 1 << _ORDER_SHIFT)
-            below = shorter.counts[at]
-            excluded = np.bincount(context, below * known)[context] if len(keys) else self.counts
-            kinds = shorter.kinds[at] - self.kinds
-            mass = shorter.total[at] - excluded + kinds
-            safe = np.where(mass > 0, mass, 1)
-            self.after_escape = np.where(below > 0, below / safe, np.where(
-                mass > 0, kinds / safe, 1) * shorter.after_escape[at])
-        mass = np.where(self.total > 0, self.total + self.kinds, 1)
-        self.chance = np.where(known, self.counts / mass,
-                               np.where(self.total > 0, self.kinds / mass, 1) * self.after_escape)
-
-
-def _levels(keys: np.ndarray, counts: np.ndarray, orders: range, shorter: Level | None) -> Iterator[Level]:
-    of = keys >> _ORDER_SHIFT
-    for order in orders:
-        shorter = Level(order, keys[of == order], counts[of == order], shorter)
-        yield shorter
+    whole = [b" " * ORDER + b" ".join(tokens) for tokens in texts]
+    sizes = np.fromiter(map(len, whole), np.int64, len(whole))
+    codes = np.frombuffer(b"".join(whole), np.uint8).astype(np.int64)
+    keys = codes.copy()
+    for back in range(1, ORDER + 1):
+        keys[back:] |= codes[:-back] << 8 * back
+    inside = np.ones(len(codes), bool)
+    inside[((np.cumsum(sizes) - sizes)[:, None] + np.arange(ORDER)).ravel()] = False
+    return keys[inside], sizes - ORDER
+
+
+def next_level(keys: np.ndarray, counts: np.ndarray, shorter: np.ndarray) -> np.ndarray:
+    """The chance of each key's byte after its context.
+
+    ``keys`` are sorted and hold every byte seen after these contexts, others with a count of zero;
+    ``shorter`` is each byte's chance after the context that is one byte shorter.
+
+    With weight w for the shorter context, of which the unseen bytes have the part u, the chance to
+    escape is w * u / (total + w). Shared among the bytes not excluded, ``shorter / u`` each, u cancels out.
+    """
+    starts = np.flatnonzero(np.diff(keys >> 8, prepend=-1))
+    sizes = np.diff(starts, append=len(keys))
+    total, kinds = (np.repeat(np.add.reduceat(x.astype(np.float64), starts), sizes) for x in (counts, counts > 0))
+    weight = SHORTER_WEIGHT * kinds
+    return np.where(total > 0, (counts + weight * shorter) / np.maximum(total + weight, 1), shorter)
+
+
+def level_chances(keys: np.ndarray, counts: np.ndarray, orders: range,
+                  shorter: Callable[[np.ndarray], np.ndarray] | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted keys of the longest of ``orders``, and their chances; ``shorter`` looks up those of the order below."""
+    by_key = np.argsort(keys)
+    levels, places = [(keys[by_key], counts[by_key])], []
+    for order in reversed(orders[:-1]):
+        longer, n = levels[-1]
+        found, place = np.unique(longer & ((1 << 8 * (order + 1)) - 1), return_inverse=True)
+        levels.append((found, np.bincount(place, n).astype(np.int64)))
+        places.append(place)
+    least = levels[-1][0]
+    chances = next_level(*levels.pop(), np.full(len(least), 1 / 256) if shorter is None else shorter(least))
+    while levels:
+        chances = next_level(*levels.pop(), chances[places.pop()])
+    return by_key, chances
 
 
 def gram_chances(grams: DataFrame) -> DataFrame:
     """``(gram, chance)`` for every key of ``grams(gram, n)``.
 
-    Contexts that end in the same two bytes are scored together. The levels
-    above them, at most 65,792 keys, go to every task.
+    Contexts that end in the same two bytes are computed together. What they
+    share with others, the chances after one byte (65,536 at most), goes to every task.
     """
-    short = grams.where(F.col("gram") < 2 << _ORDER_SHIFT).toPandas()
-    top = list(_levels(short["gram"].to_numpy(np.int64), short["n"].to_numpy(np.int64), range(2), None))
+    pairs = grams.groupBy(F.col("gram").bitwiseAND(F.lit(0xFFFF)).alias("gram")).agg(F.sum("n").alias("n")).toPandas()
+    pair_keys = pairs["gram"].to_numpy(np.int64)
+    order, pair_chances = level_chances(pair_keys, pairs["n"].to_numpy(np.int64), range(2))
+    pair_keys = pair_keys[order]
+
+    def after_one_byte(keys: np.ndarray) -> np.ndarray:
+        return pair_chances[np.searchsorted(pair_keys, keys & 0xFFFF)]
 
     def chances(group: pa.Table) -> pa.Table:
-        levels = list(_levels(group["gram"].to_numpy(), group["n"].to_numpy(), range(2, ORDER + 1), top[-1]))
-        return pa.table({"gram": np.concatenate([x.keys for x in levels]),
-                         "chance": np.concatenate([x.chance for x in levels])})
+        keys = group["gram"].to_numpy()
+        by_key, found = level_chances(keys, group["n"].to_numpy(), range(2, ORDER + 1), after_one_byte)
+        return pa.table({"gram": keys[by_key], "chance": found})
 
+    groups = max(64, math.ceil(grams.count() / GROUP_GRAMS))
     ending = F.shiftright("gram", 8).bitwiseAND(F.lit(0xFFFF))
-    long = grams.where(F.col("gram") >= 2 << _ORDER_SHIFT).groupBy(
-        F.pmod(F.xxhash64(ending), F.lit(256)).alias("ending")).applyInArrow(chances, "gram bigint, chance double")
-    rows = [(int(k), float(c)) for level in top for k, c in zip(level.keys, level.chance)]
-    return long.unionByName(grams.sparkSession.createDataFrame(rows, "gram bigint, chance double"))
-
-
-def _word_counts(classes: int) -> Callable[[pa.Table], pa.Table]:
-    def counts(shard: pa.Table) -> pa.Table:
-        """The distinct words of a shard, with how often its training texts of each language hold them."""
-        seen, learnt = set(), [Counter() for _ in range(classes)]
-        for held_out, language, text in zip(shard["held_out"].to_pylist(), shard["language"].to_pylist(),
-                                            shard["text"]):
-            (seen if held_out else learnt[language]).update(text_tokens(text.as_py()))
-        words = list(seen.union(*learnt))
-        return pa.table({"shard": pa.array([shard["shard"][0].as_py()] * len(words), pa.int32()),
-                         "word": pa.array(words, pa.binary()),
-                         **{f"n{i}": pa.array(map(c.__getitem__, words), pa.int64()) for i, c in enumerate(learnt)}})
-
-    return counts
-
-
-def _part_grams(part: pa.Table) -> pa.Table:
-    """All keys of a part's words with their counts; ``asked`` marks the part where they are needed."""
-    keys, depth, owner = word_grams(part["word"].to_pylist())
-    weights = part["n"].to_numpy()[owner]
-    longest = np.unique(np.choose(depth, keys))
-    found, place = np.unique(np.concatenate(keys), return_inverse=True)
-    counts = np.bincount(place, np.tile(weights, ORDER + 1)).astype(np.int64)
-    asked = np.isin(found, longest)
-    kept = found >= 0
-    return pa.table({"part": pa.array([part["part"][0].as_py()] * int(kept.sum()), pa.int64()),
-                     "gram": found[kept], "n": counts[kept], "asked": asked[kept]})
-
-
-def _word_scores(part: pa.Table, chances: pa.Table) -> pa.Table:
-    """The log10 probability of each word of a part."""
-    keys, owner = longest_grams(part["word"].to_pylist())
-    order = np.argsort(chances["gram"].to_numpy())
-    at = order[np.searchsorted(chances["gram"].to_numpy(), keys, sorter=order)]
-    scores = np.bincount(owner, np.log10(chances["chance"].to_numpy()[at]), len(part))
-    return part.drop_columns(["part"]).append_column("score", pa.array(scores))
-
-
-def _document_scores(total: int, kinds: int, languages: list[tuple[int, int]]) -> Callable[[pa.Table, pa.Table], pa.Table]:
-    """``languages`` has the tokens and the distinct words of each."""
-    prior = np.log10(np.array([n + 1 for n, _ in languages]) / (total + len(languages)))
-
-    def scores(shard: pa.Table, words: pa.Table) -> pa.Table:
-        place = {w: i for i, w in enumerate(words["word"].to_pylist())}
-        counts, overall = words["n"].to_numpy(), 10 ** words["score"].to_numpy()
-        base = np.log10((counts + 1) / (total + kinds + 1))
-        if total:
-            overall = (counts + kinds * overall) / (total + kinds)
-        chances = np.log10(np.stack([
-            (words[f"n{i}"].to_numpy() + v * overall) / (n + v) if n else overall
-            for i, (n, v) in enumerate(languages)], axis=1))
+    return grams.groupBy(F.pmod(F.xxhash64(ending), F.lit(groups)).alias("ending")).applyInArrow(
+        chances, "gram bigint, chance double")
+
+
+def _shard_counts(shard: pa.Table) -> pa.Table:
+    """The distinct words and keys of a shard, with how often its training texts hold them."""
+    texts = [text_tokens(text.as_py()) for text in shard["text"]]
+    held_out = shard["held_out"].to_pylist()
+    words = Counter()
+    for tokens, held in zip(texts, held_out):
+        words.update(dict.fromkeys(tokens, 0) if held else tokens)
+    # Counted in small parts first; the lowest bit of a key tells whether its text is learnt from.
+    parts = []
+    for some in batched(zip(texts, held_out), 256):
+        keys, sizes = text_grams([tokens for tokens, _ in some])
+        learnt = np.repeat(np.array([not held for _, held in some], np.int64), sizes)
+        parts.append(np.unique(keys << 1 | learnt, return_counts=True))
+    marked, times = map(np.concatenate, zip(*parts))
+    grams, place = np.unique(marked >> 1, return_inverse=True)
+    counts = np.bincount(place, times * (marked & 1)).astype(np.int64)
+    size = len(words) + len(grams)
+    return pa.table({
+        "shard": pa.array(np.full(size, shard["shard"][0].as_py(), np.int32)),
+        "word": pa.array([*words, *[None] * (size - len(words))], pa.binary()),
+        "gram": pa.concat_arrays([pa.nulls(len(words), pa.int64()), pa.array(grams)]),
+        "n": np.concatenate((np.fromiter(words.values(), np.int64, len(words)), counts))})
+
+
+def _document_scores(total: int, kinds: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    def scores(shard: pa.Table, known: pa.Table) -> pa.Table:
+        is_word = known["word"].is_valid()
+        words, grams = known.filter(is_word), known.filter(known["gram"].is_valid()).sort_by("gram")
+        counts = dict(zip(words["word"].to_pylist(), words["n"].to_pylist()))
+        gram_keys, logs = grams["gram"].to_numpy(), np.log(grams["chance"].to_numpy())
         rows = []
         for text in shard["text"]:
-            at = np.fromiter(map(place.__getitem__, text_tokens(text.as_py())), np.int64)
-            each = prior + chances[at].sum(axis=0)
-            likely = each.max()
-            rows.append((len(at), int((counts[at] > 0).sum()), float(base[at].sum()),
-                         float(likely + np.log10((10 ** (each - likely)).sum()))))
-        columns = list(zip(*rows))
+            tokens = text_tokens(text.as_py())
+            n = np.fromiter(map(counts.__getitem__, tokens), np.int64, len(tokens))
+            keys, _ = text_grams([tokens])
+            sizes = np.fromiter(map(len, tokens), np.int64, len(tokens)) + 1
+            by_bytes = np.add.reduceat(logs[np.searchsorted(gram_keys, keys)], np.cumsum(sizes) - sizes)
+            if total:
+                with np.errstate(divide="ignore"):  # new words have no frequency
+                    by_bytes = np.logaddexp(by_bytes, np.log(n / total)) - math.log(2)
+            rows.append((len(n), int((n > 0).sum()), float(np.log10((n + 1) / (total + kinds + 1)).sum()),
+                         float(by_bytes.sum() / math.log(10))))
+        n_tokens, n_known, base, score = zip(*rows)
         return pa.table({"doc_id": shard["doc_id"], "held_out": shard["held_out"],
-                         "n_tokens": pa.array(columns[0], pa.int64()), "n_known": pa.array(columns[1], pa.int64()),
+                         "n_tokens": pa.array(n_tokens, pa.int64()), "n_known": pa.array(n_known, pa.int64()),
                          "train_tokens": pa.array([total] * len(rows), pa.int64()),
-                         "base_score": pa.array(columns[2], pa.float64()),
-                         "score": pa.array(columns[3], pa.float64())})
+                         "base_score": pa.array(base, pa.float64()), "score": pa.array(score, pa.float64())})
 
     return scores
 
 
-def score_documents(docs: DataFrame, held_out, id_column: str = "doc_id", text_column: str = "text",
-                    language_column: str | None = "lang") -> DataFrame:
+def score_documents(docs: DataFrame, held_out, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """The log10 probability of every document under a model of those that are not held out.
 
     Returns ``doc_id``, ``held_out``, ``n_tokens`` (words and one end), ``n_known`` (tokens that the
     training texts hold), ``train_tokens``, ``base_score`` (word frequencies with one added to each) and
-    ``score`` (the byte model). ``held_out`` is a boolean column; where it is null, the document is learnt
-    from. Languages are read for training only; null ones are a class too. Null texts count as empty and consist of the end token. Repeated rows each get their row. If
-    nothing is learnt from, every byte is equally likely.
+    ``score`` (the model). ``held_out`` is a boolean column; where it is null, the document is learnt
+    from. Null texts count as empty and consist of the end token. Repeated rows each get their row. If
+    nothing is learnt from, every byte is equally likely. White space between words does not count.
     """
-    shards = max(1, math.ceil(docs.count() / SHARD_DOCUMENTS))
-    name = F.lit("") if language_column is None else F.coalesce(F.col(language_column).cast("string"), F.lit(""))
-    names = [r[0] for r in docs.groupBy(name.alias("name")).count().orderBy(F.desc("count"), "name")
-             .limit(LANGUAGES - 1).collect()]
-    language = F.array_position(F.array(*map(F.lit, names)), name) - 1 if names else F.lit(-1)
-    texts = docs.select(
-        F.col(id_column).alias("doc_id"), F.coalesce(held_out, F.lit(False)).alias("held_out"),
-        F.when(language < 0, len(names)).otherwise(language).cast("int").alias("language"),
-        F.coalesce(F.col(text_column), F.lit("")).cast("binary").alias("text")).withColumn(
-        "shard", F.pmod(F.xxhash64(F.col("doc_id").cast("string"), "text"), F.lit(shards)).cast("int"))
-    each = [f"n{i}" for i in range(len(names) + 1)]
-    counted = texts.groupBy("shard").applyInArrow(
-        _word_counts(len(each)), "shard int, word binary, " + ", ".join(f"{n} bigint" for n in each))
-    by_language = counted.groupBy("word").agg(*[F.sum(n).alias(n) for n in each],
-                                              F.collect_list("shard").alias("shards"))
-    words = durable(by_language.withColumn("n", sum((F.col(n) for n in each[1:]), F.col(each[0]))))
-    known = [f(n) for n in ["n", *each] for f in (lambda c: F.coalesce(F.sum(c), F.lit(0)),
-                                                  lambda c: F.count(F.when(F.col(c) > 0, 1)))]
-    distinct, *sums = words.agg(F.count("*"), *known).first()
-    (total, kinds), *languages = zip(sums[::2], sums[1::2])
-    parts = max(1, math.ceil(distinct / PART_WORDS))
-    parted = words.select("word", "n", F.pmod(F.xxhash64("word"), F.lit(parts)).alias("part"))
-    grams = durable(parted.groupBy("part").applyInArrow(
-        _part_grams, "part bigint, gram bigint, n bigint, asked boolean"))
-    chances = gram_chances(durable(grams.groupBy("gram").agg(F.sum("n").alias("n"))))
-    wanted = grams.where("asked").select("part", "gram").join(chances, "gram")
-    scored = parted.groupBy("part").cogroup(wanted.groupBy("part")).applyInArrow(
-        _word_scores, "word binary, n bigint, score double")
-    sent = scored.join(words.drop("n"), "word").select("word", "n", "score", *each, F.explode("shards").alias("shard"))
-    return texts.groupBy("shard").cogroup(sent.groupBy("shard")).applyInArrow(
-        _document_scores(total, kinds, languages),
+    texts = docs.select(F.col(id_column).alias("doc_id"), F.coalesce(held_out, F.lit(False)).alias("held_out"),
+                        F.coalesce(F.col(text_column), F.lit("")).cast("binary").alias("text"))
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    shards = max(1, math.ceil(size / SHARD_BYTES))
+    texts = texts.withColumn("shard", F.pmod(F.xxhash64(F.col("doc_id").cast("string"), "text"), F.lit(shards)).cast("int"))
+    # Stored, as three later steps read them.
+    asked = stored(texts.groupBy("shard").applyInArrow(
+        _shard_counts, "shard int, word binary, gram bigint, n bigint"), "asked-grams")
+    words = stored(asked.where("word is not null").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
+    grams = stored(asked.where("gram is not null").groupBy("gram").agg(F.sum("n").alias("n")), "gram-counts")
+    total, kinds = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
+    known = (asked.where("word is not null").select("shard", "word").join(words, "word")
+             .select("shard", "word", F.lit(None).cast("bigint").alias("gram"), "n", F.lit(None).cast("double").alias("chance"))
+             .unionByName(asked.where("gram is not null").select("shard", "gram").join(gram_chances(grams), "gram"),
+                          allowMissingColumns=True))
+    return texts.groupBy("shard").cogroup(known.groupBy("shard")).applyInArrow(
+        _document_scores(total, kinds),
         f"doc_id {dict(texts.dtypes)['doc_id']}, held_out boolean, n_tokens bigint, n_known bigint, "
         "train_tokens bigint, base_score double, score double")

@@ -335,12 +335,49 @@ def test_model_prefers_text_like_the_corpus(spark, nothing):
     assert lm_scoring.score_documents(nothing, F.lit(False)).count() == 0
 
 
+def _plain_chance(texts: list[bytes], before: bytes, byte: int, order: int) -> float:
+    """The model's rule for one byte, counted afresh from padded training texts."""
+    if order < 0:
+        return 1 / 256
+    context = before[len(before) - order:]
+    after = Counter(t[i] for t in texts for i in range(lm_scoring.ORDER, len(t)) if t[i - order:i] == context)
+    total = after.total()
+    if not total:
+        return _plain_chance(texts, before, byte, order - 1)
+    weight = lm_scoring.SHORTER_WEIGHT * len(after)
+    if byte in after:
+        return (after[byte] + weight * _plain_chance(texts, before, byte, order - 1)) / (total + weight)
+    unseen = 1 - sum(_plain_chance(texts, before, b, order - 1) for b in after)
+    escape = weight * unseen / (total + weight)
+    return escape * _plain_chance(texts, before, byte, order - 1) / unseen
+
+
+def test_scores_equal_a_plain_model_that_reads_across_words(spark):
+    learnt, scored = ["ab abc  Abd", "the then\nab", "", None, "b é the ab"], ["ab then abc", "abc ab then", "zé", None]
+    rows = spark.createDataFrame(list(enumerate(learnt + scored)), "doc_id int, text string")
+    found = {r.doc_id: r.score for r in lm_scoring.score_documents(rows, F.col("doc_id") >= len(learnt)).collect()}
+
+    tokens = [[*(t or "").lower().encode().split(), b"\n"] for t in learnt + scored]
+    start = b" " * lm_scoring.ORDER
+    model = [start + b" ".join(t) for t in tokens[:len(learnt)]]
+    seen = Counter(w for t in tokens[:len(learnt)] for w in t)
+    for number, words in enumerate(tokens):
+        before, expected = start, 0
+        for word in words:
+            by_bytes = 1
+            for byte in word if word == b"\n" else word + b" ":
+                by_bytes *= _plain_chance(model, before, byte, lm_scoring.ORDER)
+                before += bytes([byte])
+            expected += math.log10(by_bytes / 2 + seen[word] / seen.total() / 2)
+        assert math.isclose(found[number], expected, rel_tol=1e-9)
+    assert found[len(learnt)] != found[len(learnt) + 1]
+
+
 def test_byte_chances_sum_to_one():
-    words = [b"abab", b"abc", b"b", b"the", b"then", *(b"ab" + bytes([c]) for c in range(256) if c != 32), b"ab"]
-    keys, _, owner = lm_scoring.word_grams(words)
-    weights = np.array([3, 1, 2, 4, 1] + [0] * (len(words) - 5))[owner]
-    found, place = np.unique(np.concatenate(keys), return_inverse=True)
-    counts = np.bincount(place, np.tile(weights, lm_scoring.ORDER + 1))[found >= 0]
-    levels = list(lm_scoring._levels(found[found >= 0], counts, range(lm_scoring.ORDER + 1), None))
-    after = levels[3].keys >> 8 == (3 << 40) + int.from_bytes(b" ab")
-    assert after.sum() == 256 and math.isclose(levels[3].chance[after].sum(), 1)
+    words = [b"abab", b"abc", b"b", b"the", b"then", b"ab"]
+    keys, _ = lm_scoring.text_grams([[*words, b"\n"], [b"xab", b"\n"]])
+    after = np.arange(256) | int.from_bytes(b"n ab") << 8
+    every = np.unique(np.concatenate((keys, after)))
+    counts = np.array([(keys == k).sum() for k in every])
+    order, chances = lm_scoring.level_chances(every, counts, range(lm_scoring.ORDER + 1))
+    assert math.isclose(chances[np.isin(every[order], after)].sum(), 1)
