@@ -13,6 +13,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -156,6 +157,42 @@ def test_long_lines_may_differ_by_a_tenth_of_their_words(spark):
     assert [r.doc_id for r in line_dedup.line_report(rows).orderBy("doc_id").collect() if r.removed] == want
 
 
+def test_only_lines_with_a_likely_partner_are_moved(spark, monkeypatch):
+    """Long lines that share a phrase meet as sketches; their texts stay, except those of near lines."""
+    kept, stored = {}, line_dedup.stored
+    monkeypatch.setattr(line_dedup, "stored", lambda frame, name: kept.setdefault(name, stored(frame, name)))
+    phrase = " ".join(f"shared{i}" for i in range(12))
+    texts = [phrase + "".join(f" own{n}x{i}" for i in range(18)) for n in range(20)]
+    texts.append(texts[7].replace("own7x3", "other"))
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    assert [r.doc_id for r in line_dedup.line_report(rows).collect() if r.removed] == [20]
+    assert kept["compared-lines"].count() == 21
+    assert kept["likely-lines"].count() == 2
+
+
+def test_an_edit_turns_two_bits_of_a_sketch_at_most():
+    words = [b"a", b"b", b"a", b"c", b"a"] * 9
+    sketch = np.frombuffer(line_dedup.line_sketch(words), np.uint8)
+
+    def apart(other: list[bytes]) -> int:
+        return int(np.bitwise_count(sketch ^ np.frombuffer(line_dedup.line_sketch(other), np.uint8)).sum())
+
+    assert apart(words[::-1]) == 0
+    for i in range(len(words)):
+        assert apart(words[:i] + words[i + 1:]) == 1
+        assert apart(words[:i] + [b"new"] + words[i + 1:]) in (0, 2)
+
+
+def test_seeds_go_whole_across_batches():
+    """A seed's lines share the smallest hash, wherever its rows are cut."""
+    seeds, hashes = [1, 2, 2, 2, 3, 3, 4, 4, 5], [9, 8, 7, 8, 6, 6, 4, 5, 1]
+    for size in range(1, 10):
+        batches = [pa.RecordBatch.from_pydict({"seed": seeds[i:i + size], "hash": hashes[i:i + size]})
+                   for i in range(0, 9, size)]
+        found = [row for batch in line_dedup._shared_seed_rows(iter(batches)) for row in batch.to_pylist()]
+        assert {(r["leader"], r["hash"]) for r in found} == {(7, 7), (7, 8), (4, 4), (4, 5)}
+
+
 def test_quality_rules_reject_junk_and_keep_prose(spark, docs, nothing):
     junk = [" ".join(w + "###" for w in prose(i, 50).split()) for i in range(5)]
     shouting = [" ".join(w.upper() + "!!" for w in prose(i, 50).split()) for i in range(5)]
