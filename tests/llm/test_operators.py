@@ -10,6 +10,7 @@ import math
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -87,6 +88,17 @@ def test_ball_hashing_finds_every_near_pair(spark, distance):
             assert found.get(a, a) == found.get(b, b)
 
 
+def test_a_bucket_of_fingerprints_takes_little_memory():
+    prints = np.random.default_rng(1).integers(-2**63, 2**63 - 1, 3000)
+    bucket = pa.table({"fingerprint": prints, "flips_left": np.full(len(prints), 2)})
+    tracemalloc.start()
+    try:
+        simhash._bucket_links(list(range(7)), 4)(bucket)
+        assert tracemalloc.get_traced_memory()[1] < 100e6
+    finally:
+        tracemalloc.stop()
+
+
 def test_fingerprint_counts_repeated_shingles_and_ignores_ascii_case():
     assert simhash.fingerprint(b"") == simhash.fingerprint(None) == simhash.fingerprint(b" \n") == 0
     assert simhash.fingerprint(b"A b C") == simhash.fingerprint(b"a  b\tc")
