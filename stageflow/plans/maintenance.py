@@ -150,8 +150,9 @@ def erase_viewers(spark: SparkSession, location: str, viewers: Sequence[str] | N
     target = (target or fresh_location(spark, "flow_paths_all_months")).rstrip("/")
     staging = _staging(output)
     ds = Dataset(spark, location)
-    ids = spark.createDataFrame([(v,) for v in sorted(set(busiest_viewer(ds) if viewers is None else viewers))],
-                                "erased_id string")
+    # A short list, sent to the rows: the tables themselves are not shuffled.
+    ids = F.broadcast(spark.createDataFrame(
+        [(v,) for v in sorted(set(busiest_viewer(ds) if viewers is None else viewers))], "erased_id string"))
     erased = F.col("smba_id") == F.col("erased_id")
     counts, left = [], []
     for name in INPUT_TABLES:

@@ -101,3 +101,16 @@ def test_unknown_viewers_and_empty_tables_change_nothing(spark, scratch):
     empty = write_dataset(spark, f"{scratch}/empty", {})
     assert maintenance.erase_viewers(spark, empty, output=f"{scratch}/none").count() == 0
     assert maintenance.repair_dataset(spark, empty, f"{scratch}/repaired").count() == 0
+
+
+def test_tables_are_not_shuffled_to_erase_viewers(spark, data_dir, scratch, monkeypatch):
+    plans, write = {}, maintenance.write_table
+
+    def noted(df, path, *args, **kwargs):
+        plans[path.rpartition("/")[2]] = df._jdf.queryExecution().executedPlan().toString()
+        write(df, path, *args, **kwargs)
+
+    monkeypatch.setattr(maintenance, "write_table", noted)
+    maintenance.erase_viewers(spark, os.path.join(data_dir, "sf0.001"), output=f"{scratch}/out",
+                              target=f"{scratch}/flows")
+    assert all("Exchange hashpartitioning" not in plans[name] for name in INPUT_TABLES)
