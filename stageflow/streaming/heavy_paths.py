@@ -76,17 +76,21 @@ def _update(ds: Dataset, state_dir: str, k: int):
         spark = batch.sparkSession
         flows = session_flows(ds, FlowRequest(), ["start_month", *STAGES], raw=batch)
         per_path = flows.groupBy("start_month", *PATH_KEY).agg(
-            F.sum("seconds").cast("long").alias("seconds"))
-        prev = _previous(spark, f"{state_dir}/summary", batch_id, SUMMARY_SCHEMA)
-        merge_summaries(prev.unionByName(per_path), k).write.mode("overwrite").parquet(
-            f"{state_dir}/summary/batch_id={batch_id}")
-        prev_totals = _previous(spark, f"{state_dir}/totals", batch_id, TOTALS_SCHEMA)
-        (
-            prev_totals.unionByName(per_path.groupBy("start_month").agg(
-                F.sum("seconds").cast("long").alias("seconds")))
-            .groupBy("start_month").agg(F.sum("seconds").cast("long").alias("seconds"))
-            .write.mode("overwrite").parquet(f"{state_dir}/totals/batch_id={batch_id}")
-        )
+            F.sum("seconds").cast("long").alias("seconds")).persist()
+        try:
+            # The summary and the totals read the batch's paths three times; its sessions are traced once.
+            prev = _previous(spark, f"{state_dir}/summary", batch_id, SUMMARY_SCHEMA)
+            merge_summaries(prev.unionByName(per_path), k).write.mode("overwrite").parquet(
+                f"{state_dir}/summary/batch_id={batch_id}")
+            prev_totals = _previous(spark, f"{state_dir}/totals", batch_id, TOTALS_SCHEMA)
+            (
+                prev_totals.unionByName(per_path.groupBy("start_month").agg(
+                    F.sum("seconds").cast("long").alias("seconds")))
+                .groupBy("start_month").agg(F.sum("seconds").cast("long").alias("seconds"))
+                .write.mode("overwrite").parquet(f"{state_dir}/totals/batch_id={batch_id}")
+            )
+        finally:
+            per_path.unpersist()
     return update
 
 

@@ -111,3 +111,19 @@ def test_snapshots_do_not_change_results(spark, sf, scratch, monkeypatch):
             result.groupBy("start_month", "stage").agg(F.sum("rows").alias("rows")).collect()}
     per_month = {r[0]: r[1] for r in raw.groupBy("start_month").count().collect()}
     assert rows == {(m, s): n for m, n in per_month.items() for s in (1, 2)}
+
+
+def test_heavy_paths_trace_a_batch_once(spark, scratch, monkeypatch):
+    traced = spark.sparkContext.accumulator(0)
+
+    def seconds(n):
+        traced.add(1)
+        return n
+
+    rows = spark.range(5).select(
+        F.lit("2024-01-01").cast("date").alias("start_month"), *[F.col("id").cast("string").alias(c) for c in PATH_KEY],
+        F.udf(seconds, "bigint").asNondeterministic()("id").alias("seconds"))
+    monkeypatch.setattr(heavy_paths, "session_flows", lambda *args, **kwargs: rows)
+    heavy_paths._update(None, scratch, 3)(rows, 0)
+    assert traced.value == 5
+    assert spark.read.parquet(f"{scratch}/totals").first().seconds == 10
