@@ -13,12 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stageflow.functions.filters import parse_month, timestamp_ntz
-from stageflow.operators.lineage import FlowRequest
-from stageflow.plans.flows import DEFAULT_MONTH, MONTH, kept_paths, month_close
+from stageflow.operators.lineage import FlowRequest, eligible_sessions, resolve_phases, trace_stages
+from stageflow.operators.paths import PATH_KEY, aggregate_paths, keep_paths
+from stageflow.plans.flows import DEFAULT_MONTH, MONTH, PATH_COLUMNS, kept_paths, month_close
 from stageflow.sources.dataset import Dataset
 from stageflow.sources.month_table import read_months, read_version, replace_months
-from stageflow.sources.schemas import PATHS_SCHEMA
-from stageflow.sources.sinks import fresh_location
+from stageflow.sources.schemas import PATHS_SCHEMA, STAGES
+from stageflow.sources.sinks import fresh_location, read_table, write_table
 
 
 def read_flow_table(spark: SparkSession, target: str) -> DataFrame:
@@ -71,6 +72,18 @@ def upsert_flow_paths_month(spark: SparkSession, location: str,
     return read_flow_table(spark, target)
 
 
+def _path_totals(ds: Dataset, cutoff: dt.datetime) -> DataFrame:
+    """Stored totals of every month's paths, apart for sessions loaded by the cutoff (``in_time``) and others."""
+    req = FlowRequest()
+    sessions = eligible_sessions(ds.table("session_raw"), req, keep=["loaded_at"]).withColumn(
+        "in_time", F.coalesce(F.col("loaded_at") <= timestamp_ntz(cutoff), F.lit(False))).drop("loaded_at")
+    resolved = resolve_phases(trace_stages(sessions, ds, req), ds, req, carry=[*MONTH, "in_time", *STAGES])
+    place = fresh_location(ds.spark, "path-totals")
+    write_table(resolved.groupBy(*MONTH, "in_time", *PATH_KEY).agg(
+        F.sum("rows").alias("rows"), F.sum("seconds").alias("seconds")), place)
+    return read_table(ds.spark, place)
+
+
 def refresh_late_sessions(spark: SparkSession, location: str,
                           cutoff: dt.datetime | str | None = None,
                           target: str | None = None) -> DataFrame:
@@ -78,8 +91,8 @@ def refresh_late_sessions(spark: SparkSession, location: str,
 
     Builds the table as it stood at ``cutoff`` (raw rows loaded by then, other
     tables in full), finds the months that received raw rows after it,
-    recomputes only those months from all rows in one job and replaces them in
-    one commit, which records them. Returns the table with
+    recomputes only those months from all rows and replaces them in one commit,
+    which records them. Sessions are traced once for both. Returns the table with
     ``refreshed`` marking rows of recomputed months. By default the cutoff is
     the close of the default report month.
     """
@@ -91,16 +104,20 @@ def refresh_late_sessions(spark: SparkSession, location: str,
     ds = Dataset(spark, location)
     ds.require("session_raw", "loaded_at")
     months = raw_months(ds)
-    before = kept_paths(ds, FlowRequest(loaded_by=cutoff), MONTH)
-    replace_months(spark, before, target, months)
+    totals = _path_totals(ds, cutoff)
+
+    def paths(found: DataFrame) -> DataFrame:
+        return keep_paths(aggregate_paths(found, MONTH)).select(*MONTH, *PATH_COLUMNS)
+
+    replace_months(spark, paths(totals.where("in_time")), target, months)
     late = (
         ds.table("session_raw").where(F.col("loaded_at") > timestamp_ntz(cutoff))
         .select("start_month").distinct().collect()
     )
     touched = sorted(r[0] for r in late if r[0] is not None)
     if touched:
-        fresh = kept_paths(ds, FlowRequest(month=tuple(touched)), MONTH)
-        replace_months(spark, fresh, target, touched, refreshed=touched)
+        fresh = totals.where(F.col("start_month").isin(touched))
+        replace_months(spark, paths(fresh), target, touched, refreshed=touched)
     return read_flow_table(spark, target).withColumn(
         "refreshed", F.col("start_month").isin([F.lit(m) for m in touched]) if touched
         else F.lit(False))

@@ -7,6 +7,7 @@ import os
 
 import pytest
 
+from stageflow.operators import lineage
 from stageflow.plans import flows, incremental
 from stageflow.sources import month_table
 
@@ -88,3 +89,17 @@ def test_refresh_replaces_only_touched_months(spark, sf, scratch, every_month):
     late = {r[0].isoformat() for r in raw.where("loaded_at > timestamp_ntz'2025-09-01 00:00:00'")
             .select("start_month").distinct().collect()}
     assert refreshed == late
+
+
+def test_refresh_traces_sessions_once(spark, data_dir, scratch, monkeypatch):
+    calls, trace = [], lineage.trace_stages
+
+    def counted(*args):
+        calls.append(args)
+        return trace(*args)
+
+    monkeypatch.setattr(lineage, "trace_stages", counted)
+    monkeypatch.setattr(incremental, "trace_stages", counted, raising=False)
+    out = incremental.refresh_late_sessions(spark, os.path.join(data_dir, "sf0.001"), cutoff="2025-09-01 00:00:00",
+                                            target=os.path.join(scratch, "table"))
+    assert out.where("refreshed").count() and len(calls) == 1
