@@ -11,7 +11,7 @@ import uuid
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stageflow.operators.lineage import SESSION_KEY, FlowRequest
@@ -32,40 +32,31 @@ ROW_KEYS = {
 }
 
 
-def _same_key(left: str, right: str):
-    """Keys are equal, null being equal to null."""
-    return F.col(left).eqNullSafe(F.col(right))
-
-
 def _distinct_rows(ds: Dataset, name: str) -> DataFrame:
-    """``(row, copies, key)``: each different row once. The key of a session without an asset is null."""
-    key = F.struct(*[F.col("row")[c].alias(c) for c in ROW_KEYS[name]])
-    if name in SESSION_TABLES:
-        key = F.when(F.col("row.content_id").isNotNull(), key)
-    return (ds.table(name, undeclared=True).select(F.struct("*").alias("row"))
-            .groupBy("row").agg(F.count("*").alias("copies")).withColumn("key", key))
+    """``(key, row, copies)``: each different row once. Rows that share a key are in one task, so they move once."""
+    return (ds.table(name, undeclared=True).select(F.struct(*ROW_KEYS[name]).alias("key"), F.struct("*").alias("row"))
+            .repartition("key").groupBy("key", "row").agg(F.count("*").alias("copies")))
 
 
 def _raw_outcomes(rows: DataFrame) -> DataFrame:
     """The newest delivery of each session stays, unless several differ."""
-    newest = (rows.where("key is not null").groupBy("key", F.col("row.loaded_at").alias("loaded_at"))
-              .agg(F.count("*").alias("rows"))
-              .groupBy(F.col("key").alias("found_key"))
-              .agg(F.max(F.struct("loaded_at", "rows")).alias("newest")))
-    return rows.join(newest, F.col("key") == F.col("found_key"), "left").select(
-        "row", "copies", F.when(F.col("key").isNull(), "kept")
-        .when(~F.col("row.loaded_at").eqNullSafe(F.col("newest.loaded_at")), "superseded")
-        .when(F.col("newest.rows") > 1, "conflict").otherwise("kept").alias("outcome"))
+    same_key = Window.partitionBy("key")
+    is_newest = F.col("row.loaded_at").eqNullSafe(F.col("newest"))
+    return (rows.withColumn("newest", F.max("row.loaded_at").over(same_key))
+            .withColumn("rivals", F.count_if(is_newest).over(same_key))
+            .select("row", "copies", F.when(F.col("key.content_id").isNull(), "kept")
+                    .when(~is_newest, "superseded")
+                    .when(F.col("rivals") > 1, "conflict").otherwise("kept").alias("outcome")))
 
 
 def _outcomes(rows: DataFrame, sessions: DataFrame | None) -> DataFrame:
     """Rows that share a key contradict each other; with ``sessions`` (their keys), others are orphans."""
-    keys = rows.groupBy(F.col("key").alias("found_key")).agg(F.count("*").alias("rows"))
+    rows = rows.withColumn("rivals", F.count("*").over(Window.partitionBy("key")))
+    judged = F.when(F.col("rivals") > 1, "conflict").otherwise("kept")
     if sessions is not None:
-        keys = keys.join(sessions, F.col("found_key") == F.col("session"), "left_semi")
-    return rows.join(keys, _same_key("key", "found_key"), "left").select(
-        "row", "copies", F.when(F.col("rows").isNull(), "orphan")
-        .when(F.col("rows") > 1, "conflict").otherwise("kept").alias("outcome"))
+        rows = rows.join(sessions, F.col("key") == F.col("session"), "left")
+        judged = F.when(F.col("session").isNull(), "orphan").otherwise(judged)
+    return rows.select("row", "copies", judged.alias("outcome"))
 
 
 def repair_dataset(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:

@@ -103,6 +103,14 @@ def test_unknown_viewers_and_empty_tables_change_nothing(spark, scratch):
     assert maintenance.repair_dataset(spark, empty, f"{scratch}/repaired").count() == 0
 
 
+def test_a_table_moves_once_to_be_judged(spark, data_dir):
+    ds = Dataset(spark, os.path.join(data_dir, "sf0.001"))
+    for name, judge in (("session_raw", maintenance._raw_outcomes),
+                        ("title_app_dist", lambda rows: maintenance._outcomes(rows, None))):
+        plan = judge(maintenance._distinct_rows(ds, name))._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange hashpartitioning") == 1
+
+
 def test_tables_are_not_shuffled_to_erase_viewers(spark, data_dir, scratch, monkeypatch):
     plans, write = {}, maintenance.write_table
 
