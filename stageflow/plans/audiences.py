@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -15,6 +17,8 @@ from stageflow.sources.dataset import Dataset
 SECOND = 1_000_000
 # Sessions' starts and ends are swept hour by hour, so that no viewer's month has to fit into one task.
 SWEEP = 3600 * SECOND
+# Starts and ends that one task sweeps; larger tables take more tasks, not larger ones.
+MOMENTS_PER_TASK = 250_000
 
 
 def _microseconds(frame: DataFrame, column: str) -> Column:
@@ -40,6 +44,7 @@ def concurrent_viewing(spark: SparkSession, location: str) -> DataFrame:
     """
     raw = Dataset(spark, location).table("session_raw")
     viewer = ["start_month", "smba_id"]
+    tasks = max(1, math.ceil(2 * raw.count() / MOMENTS_PER_TASK))
     sessions = (
         raw.where(longer_than())
         .select("start_month", *SESSION_KEY, "duration", _microseconds(raw, "start_time").alias("begin"))
@@ -50,10 +55,12 @@ def concurrent_viewing(spark: SparkSession, location: str) -> DataFrame:
         sessions.select(*viewer, "duration", F.explode(F.array(
             F.struct(F.col("begin").alias("at"), F.lit(1).alias("step")),
             F.struct(end.alias("at"), F.lit(-1).alias("step")))).alias("edge"))
-        .groupBy(*viewer, F.floor(F.col("edge.at") / SWEEP).alias("hour"), F.col("edge.at").alias("at"))
-        .agg(F.sum("edge.step").alias("step"),
-             F.sum(F.when(F.col("edge.step") > 0, 1).otherwise(0)).alias("started"),
-             F.sum(F.when(F.col("edge.step") > 0, F.col("duration")).otherwise(0)).alias("seconds"))
+        .select(*viewer, F.floor(F.col("edge.at") / SWEEP).alias("hour"), "edge.at", "edge.step", "duration")
+        .repartition(tasks, *viewer, "hour")
+        .groupBy(*viewer, "hour", "at")
+        .agg(F.sum("step").alias("step"),
+             F.sum(F.when(F.col("step") > 0, 1).otherwise(0)).alias("started"),
+             F.sum(F.when(F.col("step") > 0, F.col("duration")).otherwise(0)).alias("seconds"))
     )
     by_viewer = Window.partitionBy(*viewer).orderBy("hour")
     within = Window.partitionBy(*viewer, "hour").orderBy("at")

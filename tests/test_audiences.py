@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import itertools
 import os
+import re
 from collections import defaultdict
 
 import pytest
@@ -150,3 +151,14 @@ def test_overlap_in_whole_tables(spark, sf, viewers):
             want[month, a, b] = (len(one), len(two), len(both), len(both) / len(one | two))
     got = {tuple(r)[:3]: tuple(r)[3:] for r in audiences.service_audience_overlap(spark, sf).collect()}
     assert got == want and want
+
+
+def test_larger_tables_are_swept_by_more_tasks(spark, data_dir, monkeypatch):
+    folder = os.path.join(data_dir, "sf0.001")
+    whole = sorted(audiences.concurrent_viewing(spark, folder).collect())
+    rows = spark.read.parquet(f"{folder}/session_raw.parquet").count()
+    monkeypatch.setattr(audiences, "MOMENTS_PER_TASK", rows // 10, raising=False)
+    parts = audiences.concurrent_viewing(spark, folder)
+    plan = parts._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"hashpartitioning\(start_month#\d+, smba_id#\d+, hour#\d+L?, 2[01]\), REPARTITION_BY_NUM", plan)
+    assert sorted(parts.collect()) == whole
