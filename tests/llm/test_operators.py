@@ -19,6 +19,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stageflow.llm import (
+    common,
     license_scan,
     line_dedup,
     lm_scoring,
@@ -422,6 +423,27 @@ def test_scores_equal_a_plain_model_that_reads_across_words(spark):
     assert found[len(learnt)] != found[len(learnt) + 1]
 
 
+def test_shards_ask_for_the_model_in_little_space(spark, monkeypatch):
+    """Many small shards give the same scores, and the tables kept meanwhile take less than twice the texts' space."""
+    kept = []
+
+    def stored(frame, name):
+        kept.append(common.stored(frame, name))
+        return kept[-1]
+
+    monkeypatch.setattr(lm_scoring, "stored", stored)
+    words = prose(1, 2000).split()
+    texts = [" ".join(random.Random(i).choices(words, k=300)) for i in range(1500)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string").coalesce(2)
+    whole = {r.doc_id: r.score for r in lm_scoring.score_documents(rows, F.col("doc_id") % 7 == 2).collect()}
+    monkeypatch.setattr(lm_scoring, "SHARD_BYTES", 100_000)
+    kept.clear()
+    parted = {r.doc_id: r.score for r in lm_scoring.score_documents(rows, F.col("doc_id") % 7 == 2).collect()}
+    assert parted == pytest.approx(whole, rel=1e-12) and len(parted) == len(texts)
+    files = {file.removeprefix("file://") for table in kept for file in table.inputFiles()}
+    assert sum(map(os.path.getsize, files)) < 2 * sum(map(len, texts))
+
+
 def test_byte_chances_sum_to_one():
     words = [b"abab", b"abc", b"b", b"the", b"then", b"ab"]
     keys, _ = lm_scoring.text_grams([[*words, b"\n"], [b"xab", b"\n"]])
