@@ -196,6 +196,18 @@ def test_an_edit_turns_two_bits_of_a_sketch_at_most():
         assert apart(words[:i] + [b"new"] + words[i + 1:]) in (0, 2)
 
 
+def test_seeds_travel_in_parcels():
+    """A batch sends a row for each part, not for each seed, and every seed arrives."""
+    texts = [f"{prose(n, 40)}\n  {prose(n, 25)}\r\n".replace(" ", " \t" if n % 2 else " ") for n in range(50)] + [None, ""]
+    batch = pa.RecordBatch.from_pydict({"text": pa.array(texts, pa.binary())})
+    parcels = list(line_dedup._seed_parcels(iter([batch]), 4))
+    assert sum(map(len, parcels)) == 4
+    got = [(r["seed"], r["hash"]) for b in line_dedup._unpacked(iter(parcels)) for r in b.to_pylist()]
+    seeds, hashes = line_dedup.line_seeds([t and t.encode() for t in texts])
+    assert len(got) > 500 and sorted(got) == sorted(zip(seeds.tolist(), hashes.tolist()))
+    assert set(hashes.tolist()) == {h for t in texts for _, h, _ in line_dedup.line_prints(t and t.encode())}
+
+
 def test_seeds_go_whole_across_batches():
     """A seed's lines share the smallest hash, wherever its rows are cut."""
     seeds, hashes = [1, 2, 2, 2, 3, 3, 4, 4, 5], [9, 8, 7, 8, 6, 6, 4, 5, 1]
