@@ -196,6 +196,13 @@ def test_an_edit_turns_two_bits_of_a_sketch_at_most():
         assert apart(words[:i] + [b"new"] + words[i + 1:]) in (0, 2)
 
 
+def test_lines_are_cut_out_once(spark):
+    rows = spark.createDataFrame([(1, "a b\nc"), (2, "a b"), (3, "a b\nd")], "doc_id int, text string")
+    cleaned = line_dedup.drop_repeated_lines(rows)
+    assert cleaned._jdf.queryExecution().optimizedPlan().toString().count("_without_lines(") == 1
+    assert {r.doc_id: r.text for r in cleaned.collect()} == {1: "a b\nc", 3: "d"}
+
+
 def test_seeds_travel_in_parcels():
     """A batch sends a row for each part, not for each seed, and every seed arrives."""
     texts = [f"{prose(n, 40)}\n  {prose(n, 25)}\r\n".replace(" ", " \t" if n % 2 else " ") for n in range(50)] + [None, ""]
