@@ -11,7 +11,7 @@ import uuid
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stageflow.operators.lineage import SESSION_KEY, FlowRequest
@@ -21,7 +21,7 @@ from stageflow.plans.incremental import committed_months, raw_months
 from stageflow.sources.dataset import Dataset
 from stageflow.sources.month_table import replace_months
 from stageflow.sources.schemas import DECISION_TABLES, INPUT_TABLES, SESSION_TABLES
-from stageflow.sources.sinks import fresh_location, read_table, rename, write_table
+from stageflow.sources.sinks import export_flows, fresh_location, read_table, rename, write_table
 
 # What makes two rows of a table speak of the same thing.
 ROW_KEYS = {
@@ -32,31 +32,46 @@ ROW_KEYS = {
 }
 
 
-def _distinct_rows(ds: Dataset, name: str) -> DataFrame:
-    """``(key, row, copies)``: each different row once. Rows that share a key are in one task, so they move once."""
-    return (ds.table(name, undeclared=True).select(F.struct(*ROW_KEYS[name]).alias("key"), F.struct("*").alias("row"))
-            .repartition("key").groupBy("key", "row").agg(F.count("*").alias("copies")))
+def _distinct_rows(ds: Dataset, name: str, sessions: DataFrame | None = None) -> DataFrame:
+    """``(key, rest, copies)``: each different row once, as its key and its other columns.
+
+    Rows that share a key are in one task, so they move once. The keys of ``sessions``
+    come with them and have no ``rest``.
+    """
+    key = ROW_KEYS[name]
+    rows = ds.table(name, undeclared=True).select(F.struct(*key).alias("key"),
+                                                  F.struct("*").dropFields(*key).alias("rest"))
+    if sessions is not None:
+        rows = rows.unionByName(sessions, allowMissingColumns=True)
+    return rows.repartition("key").groupBy("key", "rest").agg(F.count("*").alias("copies"))
+
+
+def _whole_row(ds: Dataset, name: str) -> Column:
+    """The columns of ``key`` and ``rest`` in the table's order."""
+    return F.struct(*[F.col("key" if c in ROW_KEYS[name] else "rest").getField(c).alias(c)
+                      for c in ds.table(name, undeclared=True).columns])
 
 
 def _raw_outcomes(rows: DataFrame) -> DataFrame:
     """The newest delivery of each session stays, unless several differ."""
     same_key = Window.partitionBy("key")
-    is_newest = F.col("row.loaded_at").eqNullSafe(F.col("newest"))
-    return (rows.withColumn("newest", F.max("row.loaded_at").over(same_key))
+    is_newest = F.col("rest.loaded_at").eqNullSafe(F.col("newest"))
+    return (rows.withColumn("newest", F.max("rest.loaded_at").over(same_key))
             .withColumn("rivals", F.count_if(is_newest).over(same_key))
-            .select("row", "copies", F.when(F.col("key.content_id").isNull(), "kept")
+            .select("key", "rest", "copies", F.when(F.col("key.content_id").isNull(), "kept")
                     .when(~is_newest, "superseded")
                     .when(F.col("rivals") > 1, "conflict").otherwise("kept").alias("outcome")))
 
 
-def _outcomes(rows: DataFrame, sessions: DataFrame | None) -> DataFrame:
-    """Rows that share a key contradict each other; with ``sessions`` (their keys), others are orphans."""
-    rows = rows.withColumn("rivals", F.count("*").over(Window.partitionBy("key")))
+def _outcomes(rows: DataFrame, of_sessions: bool = False) -> DataFrame:
+    """Rows that share a key contradict each other; in tables ``of_sessions``, rows without a session are orphans."""
+    same_key = Window.partitionBy("key")
     judged = F.when(F.col("rivals") > 1, "conflict").otherwise("kept")
-    if sessions is not None:
-        rows = rows.join(sessions, F.col("key") == F.col("session"), "left")
-        judged = F.when(F.col("session").isNull(), "orphan").otherwise(judged)
-    return rows.select("row", "copies", judged.alias("outcome"))
+    if of_sessions:
+        judged = F.when(F.col("sessions") == 0, "orphan").otherwise(judged)
+    return (rows.withColumns({"rivals": F.count("rest").over(same_key),
+                              "sessions": F.count_if(F.col("rest").isNull()).over(same_key)})
+            .where("rest is not null").select("key", "rest", "copies", judged.alias("outcome")))
 
 
 def repair_dataset(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
@@ -82,26 +97,25 @@ def repair_dataset(spark: SparkSession, location: str, output: str | None = None
     ds.require("session_raw", "loaded_at")
     sessions, reports = None, []
     for name in INPUT_TABLES:
-        rows = _distinct_rows(ds, name)
         if name == "session_raw":
-            judged = _raw_outcomes(rows)
+            judged = _raw_outcomes(_distinct_rows(ds, name))
+        elif name in SESSION_TABLES:
+            judged = _outcomes(_distinct_rows(ds, name, sessions), of_sessions=True)
         else:
-            judged = _outcomes(rows, sessions if name in SESSION_TABLES else None)
-        # Stored, as the outcomes are read three times.
-        place = fresh_location(spark, f"judged-{name}")
-        write_table(judged, place)
-        judged = read_table(spark, place)
-        kept = judged.where("outcome = 'kept'").select("row.*")
-        write_table(kept, f"{staging}/dataset/{name}")
-        if name == "session_raw":
-            sessions = kept.where("content_id is not null").select(F.struct(*SESSION_KEY).alias("session"))
-        counted = judged.select("row", F.explode(F.array(
+            judged = _outcomes(_distinct_rows(ds, name))
+        found = judged.select(_whole_row(ds, name).alias("row"), F.explode(F.array(
             F.struct("outcome", F.lit(1).cast("long").alias("rows")),
             F.struct(F.lit("repeat").alias("outcome"), (F.col("copies") - 1).alias("rows")))).alias("found")
         ).where("found.rows > 0").select("found.*", "row")
-        write_table(counted.where("outcome != 'kept'"), f"{staging}/set_aside/{name}")
-        reports.append(counted.groupBy(F.lit(name).alias("table_name"), F.col("row.start_month").alias("start_month"),
-                                       "outcome").agg(F.sum("rows").alias("rows")))
+        # Stored apart per outcome: the few rows set aside are found without reading the others.
+        found = export_flows(found, fresh_location(spark, f"judged-{name}"), ["outcome"])
+        kept = found.where("outcome = 'kept'").select("row.*")
+        write_table(kept, f"{staging}/dataset/{name}")
+        if name == "session_raw":
+            sessions = kept.where("content_id is not null").select(F.struct(*SESSION_KEY).alias("key"))
+        write_table(found.where("outcome != 'kept'"), f"{staging}/set_aside/{name}")
+        reports.append(found.groupBy(F.lit(name).alias("table_name"), F.col("row.start_month").alias("start_month"),
+                                     "outcome").agg(F.sum("rows").alias("rows")))
     _copy_palette(ds, f"{staging}/dataset")
     rename(spark, staging, output)
     return reduce(DataFrame.unionByName, reports)
